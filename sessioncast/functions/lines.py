@@ -47,8 +47,13 @@ def _unquote(token: Column) -> Column:
     return F.when(value != "", value)
 
 
+def play_line_tokens(line: Column | str) -> Column:
+    """All fields of a log line (trailing CR already dropped), unquoted, empty ones null."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), F.lit(1)), _unquote)
+
+
 def split_play_line(line: Column | str) -> Column:
     """Split a log line (trailing CR already dropped) into a struct of six nullable strings."""
-    line = F.col(line) if isinstance(line, str) else line
-    tokens = F.transform(F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), F.lit(1)), _unquote)
+    tokens = play_line_tokens(line)
     return F.struct(*[F.get(tokens, i).alias(name) for i, name in enumerate(PLAY_FIELDS)])
