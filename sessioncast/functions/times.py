@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 # Groups: 1 date, 2 separator, 3 clock time, 4 fraction with its dot, 5 zone.
 ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
-# Parse format for the normalised text; the fraction holds up to nanoseconds.
+# Rewrites accepted text to ``yyyy-MM-ddTHH:mm:ss[.fraction][zone]`` in one pass,
+# keeping at most nine fraction digits.
+_CANONICAL_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?\d*(Z|[+-]\d{2}:\d{2})?$"
+
+# Parse format for the canonical text; the fraction holds up to nanoseconds.
 _NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 SECONDS_PER_DAY = 86400
@@ -31,24 +35,17 @@ def _group(text: Column, index: int) -> Column:
 def parse_iso_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text to a ``TimestampType`` instant, or null when invalid.
 
-    The text is first matched against the accepted shape, then rewritten to one
-    canonical form (``T`` separator, at most nine fraction digits, explicit
-    offset) and parsed with ``try_to_timestamp``, which rejects impossible dates
-    such as June 31 without raising under ANSI mode.
+    The text is matched against the accepted shape, rewritten by one regular
+    expression to a canonical form (``T`` separator, at most nine fraction
+    digits), given ``Z`` when it has no zone, and parsed with
+    ``try_to_timestamp``, which rejects impossible dates such as June 31
+    without raising under ANSI mode.
     """
     text = F.col(text) if isinstance(text, str) else text
-    zone = _group(text, 5)
-    normalised = F.concat(
-        _group(text, 1),
-        F.lit("T"),
-        _group(text, 3),
-        F.substring(_group(text, 4), 1, 10),
-        F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(
-        text.rlike(ISO_INSTANT_PATTERN),
-        F.try_to_timestamp(normalised, F.lit(_NORMALISED_FORMAT)),
-    )
+    canonical = F.regexp_replace(text, _CANONICAL_PATTERN, "$1T$2$3$4")
+    has_zone = canonical.endswith("Z") | F.substring(canonical, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, canonical).otherwise(F.concat(canonical, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned, F.lit(_NORMALISED_FORMAT)))
 
 
 def time_text_format(text: Column | str) -> Column:

@@ -35,30 +35,40 @@ def _calendar_rows(spans: DataFrame, key: str, date: str) -> DataFrame:
     )
 
 
+def day_bounds(df: DataFrame, date: str = "date") -> DataFrame:
+    """One row: ``first_date`` and ``last_date`` of ``df``."""
+    return df.agg(F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+
+
 def densify(
     df: DataFrame,
     key: str,
     date: str = "date",
     value: str = "number_of_sessions",
-    bounds: str = "per_key",
-    fill: Column | int = 0,
+    bounds: str | DataFrame = "per_key",
+    fill: Column | int | float = 0,
     keep_span: bool = False,
 ) -> DataFrame:
     """Gap-free series: every day of each key's calendar, absent days as ``fill``.
 
     ``bounds="per_key"`` spans each key's own first to last date.
-    ``bounds="global"`` gives every key the calendar of the whole input (first to
-    last date over all keys), as a scalar subquery rather than a join.
-    ``df`` must hold at most one row per ``(key, date)``.
+    ``bounds="global"`` gives every key the calendar of the whole input.
+    A one-row DataFrame with ``first_date``/``last_date`` (see ``day_bounds``)
+    gives every key that calendar; pass one computed from a cheap source when
+    ``df`` itself is expensive, since the bounds are a separate (scalar)
+    subquery. ``df`` must hold at most one row per ``(key, date)``.
     """
-    if bounds == "per_key":
+    if isinstance(bounds, DataFrame) or bounds == "global":
+        source = day_bounds(df, date) if isinstance(bounds, str) else bounds
+        # One struct-valued scalar subquery, evaluated once for both ends.
+        both = source.select(F.struct("first_date", "last_date")).scalar()
+        spans = df.select(key).distinct().select(
+            key, both["first_date"].alias("first_date"), both["last_date"].alias("last_date")
+        )
+    elif bounds == "per_key":
         spans = key_spans(df, key, date)
-    elif bounds == "global":
-        lo = df.select(F.min(date)).scalar()
-        hi = df.select(F.max(date)).scalar()
-        spans = df.select(key).distinct().select(key, lo.alias("first_date"), hi.alias("last_date"))
     else:
-        raise ValueError("bounds must be 'per_key' or 'global'")
+        raise ValueError("bounds must be 'per_key', 'global' or a one-row DataFrame")
     fill_col = fill if isinstance(fill, Column) else F.lit(fill)
     calendar = _calendar_rows(spans, key, date)
     out = calendar.join(df.select(key, date, value), [key, date], "left").withColumn(

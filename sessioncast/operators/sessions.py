@@ -171,6 +171,7 @@ def daily_session_counts(frags: DataFrame, key: str, value: str = "number_of_ses
     return frags.groupBy(key, "date").agg(
         (F.max("session_id") - F.min("session_id") + 1).cast("long").alias(value),
         F.sum("plays").cast("long").alias("plays"),
+        F.max("session_id").alias("last_session_id"),
     )
 
 
@@ -179,6 +180,15 @@ def session_totals(frags: DataFrame, key: str) -> DataFrame:
     return frags.groupBy(key).agg(F.max("session_id").cast("long").alias("total_sessions"))
 
 
+def totals_from_daily(daily: DataFrame, key: str) -> DataFrame:
+    """Total sessions per key from ``daily_session_counts`` output (its largest session id).
+
+    Jobs that need both daily counts and totals derive both from one daily
+    table, so the fragments are computed once.
+    """
+    return daily.groupBy(key).agg(F.max("last_session_id").cast("long").alias("total_sessions"))
+
+
 def top_by_rank(totals: DataFrame, value: str, k: int = 1) -> DataFrame:
     """Rows whose rank by ``value`` (descending, ties share a rank) is at most ``k``.
 

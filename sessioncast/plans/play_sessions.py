@@ -53,15 +53,26 @@ def daily_sessions_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.select(KEY, "date", "number_of_sessions")
 
 
+def _checkpointed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily session counts of all listeners, materialised in the checkpoint folder.
+
+    Gap filling reads the daily table three times (keys, calendar ends, values);
+    the table is far smaller than the log, so writing it once is cheaper than
+    scanning and sessionizing the log again for each read.
+    """
+    daily = SS.daily_session_counts(play_fragments(_plays(spark, tables_dir)), KEY)
+    return daily.select(KEY, "date", "number_of_sessions").checkpoint(eager=True)
+
+
 def dense_daily_sessions_shared_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sessions of every listener over the log's whole calendar, idle days as 0."""
-    daily = SS.daily_session_counts(play_fragments(_plays(spark, tables_dir)), KEY).select(KEY, "date", "number_of_sessions")
+    daily = _checkpointed_daily(spark, tables_dir)
     return S.densify(daily, KEY, "date", "number_of_sessions", bounds="global")
 
 
 def dense_daily_sessions_per_user_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sessions of every listener from their own first to last active day, idle days as 0."""
-    daily = SS.daily_session_counts(play_fragments(_plays(spark, tables_dir)), KEY).select(KEY, "date", "number_of_sessions")
+    daily = _checkpointed_daily(spark, tables_dir)
     return S.densify(daily, KEY, "date", "number_of_sessions", bounds="per_key")
 
 

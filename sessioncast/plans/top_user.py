@@ -23,11 +23,15 @@ from sessioncast.sources.tables import job_dir, read_table
 
 
 def top_daily_series(frags: DataFrame, key: str) -> DataFrame:
-    """Dense daily session counts of the keys tied at the most sessions, on a shared calendar."""
-    totals = SS.session_totals(frags, key)
-    kept = SS.top_by_rank(totals, "total_sessions", 1).select(key)
-    daily = SS.daily_session_counts(frags, key).select(key, "date", "number_of_sessions")
-    kept_daily = daily.join(kept, key, "left_semi")
+    """Dense daily session counts of the keys tied at the most sessions, on a shared calendar.
+
+    The kept keys' sparse daily rows are no larger than the dense result, so
+    they are checkpointed once; the calendar bounds and the fill then read
+    that small table instead of sessionizing the log again.
+    """
+    daily = SS.daily_session_counts(frags, key)
+    kept = SS.top_by_rank(SS.totals_from_daily(daily, key), "total_sessions", 1).select(key)
+    kept_daily = daily.join(kept, key, "left_semi").select(key, "date", "number_of_sessions").checkpoint(eager=True)
     return S.densify(kept_daily, key, "date", "number_of_sessions", bounds="global")
 
 
@@ -42,8 +46,7 @@ def export_validation(series: DataFrame) -> DataFrame:
 def top_user_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top listener(s) daily series from the play log; validated, then exported as TSV."""
     series = top_daily_series(play_fragments(read_table(spark, tables_dir, "plays")), KEY)
-    # The series is small (calendar days x tied listeners); cut its lineage once
-    # so that validation, export and the caller do not sessionize the log again.
+    # Validation, export and the caller all read the series: materialise it once.
     series = series.checkpoint(eager=True)
     export_validation(series).show(truncate=False)
     out = posixpath.join(job_dir(spark, "top_user_daily_sessions"), "processed_data")
