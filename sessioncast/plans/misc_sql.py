@@ -41,3 +41,11 @@ items AS (SELECT DISTINCT item_id FROM kept)
 SELECT i.item_id, c.d AS timestamp, CAST(coalesce(x.n, 0) AS DOUBLE) AS target
 FROM items i CROSS JOIN cal c LEFT JOIN daily x ON x.item_id = i.item_id AND x.d = c.d
 """
+
+FORECAST_REPORT_SQL = """
+SELECT item_id, timestamp,
+       CASE WHEN isfinite(q30) THEN ceil(q30) ELSE q30 END AS p_30,
+       CASE WHEN isfinite(q50) THEN ceil(q50) ELSE q50 END AS "forecast(p_50)",
+       CASE WHEN isfinite(q90) THEN ceil(q90) ELSE q90 END AS p_90
+FROM raw_forecasts
+"""

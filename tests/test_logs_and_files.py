@@ -35,3 +35,28 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), duck(tables), sql)
+
+
+def test_forecast_report_matches_sql(spark):
+    from sessioncast.plans import reporting
+
+    tables = data_dir("odd")
+    assert_same_rows(reporting.forecast_report(spark, tables), duck(tables), MQ.FORECAST_REPORT_SQL)
+
+
+def test_report_rounding(spark):
+    from sessioncast.operators.report import quantile_report
+
+    df = spark.createDataFrame(
+        [("s", None, 3.2, 4.0, 7.01), ("s", None, -1.3, -0.3, 0.4)], "item_id string, timestamp date, q30 double, q50 double, q90 double"
+    )
+    rows = [tuple(r)[2:] for r in quantile_report(df).collect()]
+    assert rows == [(4.0, 4.0, 8.0), (-1.0, 0.0, 1.0)]
+
+
+def test_pipeline_end_to_end(spark):
+    from sessioncast.plans import reporting
+
+    rows = reporting.pipeline_end_to_end(spark, data_dir("sf0.01")).collect()
+    assert len(rows) == 90 * len({r.item_id for r in rows})
+    assert all(r.p_30 <= r["forecast(p_50)"] <= r.p_90 for r in rows)
