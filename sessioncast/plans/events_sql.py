@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs over the shared ``events`` table."""
+"""Check SQL (DuckDB dialect) for jobs over the shared ``events`` table."""
 
 # Top user(s) of the event table and their gap-free daily session counts.
 EVENTS_TOP_USER_DAILY_SERIES_SQL = r"""

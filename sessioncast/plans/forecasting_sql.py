@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the forecasting jobs, over a view ``session_series``.
+"""Check SQL (DuckDB dialect) for the forecasting jobs, over a view ``session_series``.
 
 The same closed-form candidates, written as plain SQL: training statistics per
 series and window, then every candidate's forecast next to each holdout value.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for raw-forecast and order jobs."""
+"""Check SQL (DuckDB dialect) for raw-forecast and order jobs."""
 
 _LEVELS = ", ".join(f"q{l}0" for l in range(1, 10))
 _BAD = " + ".join(f"(CASE WHEN isfinite({c}) THEN 0 ELSE 1 END)" for c in ["mean"] + [f"q{l}0" for l in range(1, 10)])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for play-log jobs that SQL can state exactly."""
+"""Check SQL (DuckDB dialect) for play-log jobs that SQL can state exactly."""
 
 from sessioncast.plans.play_sessions_sql import VALID_SESSIONIZED_PLAYS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the play-session jobs, used to test them.
+"""Check SQL (DuckDB dialect) for the play-session jobs, used to test them.
 
 Each constant is a complete query over a view named ``plays``. They share one
 straightforward formulation: a per-user window over all valid plays.

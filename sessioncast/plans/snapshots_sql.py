@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot-file jobs, over a view ``series_files``."""
+"""Check SQL (DuckDB dialect) for the snapshot-file jobs, over a view ``series_files``."""
 
 _LINES = """
 WITH lines AS (

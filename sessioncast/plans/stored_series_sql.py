@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stored-series jobs, over a view ``session_series``."""
+"""Check SQL (DuckDB dialect) for the stored-series jobs, over a view ``session_series``."""
 
 # Collapsed history and its gap-free version, as common table expressions.
 DENSE_HISTORY_CTE = """
