@@ -23,6 +23,10 @@ the rows. Here the work is split in two levels:
 Daily counts, totals, session summaries and per-row ids all derive from the
 fragment table, which is far smaller than the log. Buckets divide a UTC day,
 so every fragment lies on one UTC date.
+
+Keys that hold a large share of all rows (``hot_keys``) get finer buckets
+(a minute by default), so even an account with a third of the log is split
+into small tasks; their fragment count is still bounded by the time span.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ from sessioncast.functions.times import SECONDS_PER_DAY, utc_date_of_seconds
 
 DEFAULT_GAP_SECONDS = 1200
 DEFAULT_BUCKET_SECONDS = 3600
+HOT_BUCKET_SECONDS = 60
+HOT_KEY_SHARE = 0.001
 
 _BUCKET = "_bucket"
 _FRAG = "_frag"
@@ -43,7 +49,46 @@ _FRAG = "_frag"
 
 def _check_bucket(bucket_seconds: int) -> None:
     if bucket_seconds <= 0 or SECONDS_PER_DAY % bucket_seconds:
-        raise ValueError("bucket_seconds must divide a day (86400 s)")
+        raise ValueError("bucket widths must divide a day (86400 s)")
+
+
+def hot_keys(keys: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of all non-null keys' rows.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size
+    bound and may be broadcast. Pass a projection of the raw table's key
+    column: the count is a combinable aggregate over one narrow column.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    present = keys.select(key).where(F.col(key).isNotNull())
+    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = present.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= F.lit(share) * total).select(key)
+
+
+def with_buckets(
+    plays: DataFrame,
+    key: str,
+    seconds: str = "sec",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    hot: DataFrame | None = None,
+    hot_bucket_seconds: int = HOT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``_bucket``: the first second of the row's time bucket (finer for ``hot`` keys).
+
+    ``hot`` must be small (as returned by ``hot_keys``); it is broadcast, so the
+    rows are tagged without a shuffle.
+    """
+    _check_bucket(bucket_seconds)
+    _check_bucket(hot_bucket_seconds)
+    width = F.lit(bucket_seconds)
+    if hot is not None:
+        tags = hot.select(key).distinct().withColumn("_hot", F.lit(True))
+        plays = plays.join(F.broadcast(tags), key, "left")
+        width = F.when(F.col("_hot"), F.lit(hot_bucket_seconds)).otherwise(width)
+    sec = F.col(seconds)
+    return plays.withColumn(_BUCKET, sec - F.pmod(sec, width)).drop("_hot")
 
 
 def mark_fragments(
@@ -52,14 +97,14 @@ def mark_fragments(
     seconds: str = "sec",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_bucket`` and ``_frag`` (0-based fragment number inside the bucket) to every row.
 
     Rows with a null key or null seconds must already be removed.
     """
-    _check_bucket(bucket_seconds)
     sec = F.col(seconds)
-    bucketed = plays.withColumn(_BUCKET, F.floor(sec / F.lit(bucket_seconds)).cast("long"))
+    bucketed = with_buckets(plays, key, seconds, bucket_seconds, hot)
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(seconds)
     prev = F.lag(sec).over(in_bucket)
     breaks = F.when(prev.isNotNull() & (sec - prev > F.lit(gap_seconds)), 1).otherwise(0)
@@ -73,7 +118,6 @@ def fragments(
     key: str,
     seconds: str = "sec",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     time: str | None = None,
 ) -> DataFrame:
     """Aggregate marked rows into fragments and give each its session id.
@@ -101,7 +145,7 @@ def fragments(
             "session_id",
             F.sum("_opens").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
         )
-        .withColumn("date", utc_date_of_seconds(F.col(_BUCKET) * F.lit(bucket_seconds)))
+        .withColumn("date", utc_date_of_seconds(_BUCKET))
         .drop("_opens")
     )
 
@@ -113,10 +157,11 @@ def session_fragments(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     time: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Fragments with session ids straight from clean plays (``mark_fragments`` + ``fragments``)."""
-    marked = mark_fragments(plays, key, seconds, gap_seconds, bucket_seconds)
-    return fragments(marked, key, seconds, gap_seconds, bucket_seconds, time)
+    marked = mark_fragments(plays, key, seconds, gap_seconds, bucket_seconds, hot)
+    return fragments(marked, key, seconds, gap_seconds, time)
 
 
 def assign_session_ids(
@@ -125,6 +170,7 @@ def assign_session_ids(
     seconds: str = "sec",
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every input row with its ``session_id`` (a ``bigint``); no row is dropped or added.
 
@@ -133,8 +179,8 @@ def assign_session_ids(
     The join is on ``(key, _bucket)``, the partitioning the window already
     produced, so the row side is not shuffled again.
     """
-    marked = mark_fragments(plays, key, seconds, gap_seconds, bucket_seconds)
-    frags = fragments(marked, key, seconds, gap_seconds, bucket_seconds)
+    marked = mark_fragments(plays, key, seconds, gap_seconds, bucket_seconds, hot)
+    frags = fragments(marked, key, seconds, gap_seconds)
     base = frags.where(F.col(_FRAG) == 0).select(key, _BUCKET, F.col("session_id").alias("_base"))
     return (
         marked.join(base, [key, _BUCKET], "inner")
@@ -212,6 +258,7 @@ def session_counts_for_gaps(
     gaps: Sequence[int],
     seconds: str = "sec",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Total sessions over all keys for several inactivity limits, in one pass.
 
@@ -219,9 +266,8 @@ def session_counts_for_gaps(
     pairs (per key, in time order) more than ``g`` seconds apart. Gaps inside a
     bucket come from a ``lag``; gaps across buckets from the bucket summaries.
     """
-    _check_bucket(bucket_seconds)
     sec = F.col(seconds)
-    bucketed = plays.withColumn(_BUCKET, F.floor(sec / F.lit(bucket_seconds)).cast("long"))
+    bucketed = with_buckets(plays, key, seconds, bucket_seconds, hot)
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(seconds)
     with_gap = bucketed.withColumn("_gap", sec - F.lag(sec).over(in_bucket))
     summary = with_gap.groupBy(key, _BUCKET).agg(

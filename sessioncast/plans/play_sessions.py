@@ -23,15 +23,23 @@ def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plays")
 
 
+def listener_hot_keys(plays: DataFrame) -> DataFrame:
+    """Listeners with at least 0.1% of the log's rows (at most 1000), from the user column alone."""
+    return SS.hot_keys(plays.select(KEY), KEY)
+
+
 def play_fragments(plays: DataFrame, gap_seconds: int = SS.DEFAULT_GAP_SECONDS) -> DataFrame:
     """Session fragments of the valid plays, with first and last play instants."""
-    return SS.session_fragments(valid_plays(plays), KEY, "sec", gap_seconds=gap_seconds, time="ts")
+    return SS.session_fragments(
+        valid_plays(plays), KEY, "sec", gap_seconds=gap_seconds, time="ts", hot=listener_hot_keys(plays)
+    )
 
 
 def sessionize_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid play with its UTC instant, UTC date and per-user session id."""
-    plays = valid_plays(_plays(spark, tables_dir))
-    return SS.assign_session_ids(plays, KEY, "sec").select(
+    raw = _plays(spark, tables_dir)
+    plays = valid_plays(raw)
+    return SS.assign_session_ids(plays, KEY, "sec", hot=listener_hot_keys(raw)).select(
         KEY, "ts", utc_date_of_seconds("sec").alias("date"), "session_id"
     )
 
@@ -133,8 +141,8 @@ def session_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_gap_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sessions in the log under inactivity limits of 5, 10, 20, 30 and 60 minutes."""
-    plays = valid_plays(_plays(spark, tables_dir))
-    return SS.session_counts_for_gaps(plays, KEY, [300, 600, 1200, 1800, 3600])
+    raw = _plays(spark, tables_dir)
+    return SS.session_counts_for_gaps(valid_plays(raw), KEY, [300, 600, 1200, 1800, 3600], hot=listener_hot_keys(raw))
 
 
 def hourly_session_starts(spark: SparkSession, tables_dir: str) -> DataFrame:

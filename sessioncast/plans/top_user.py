@@ -62,8 +62,9 @@ def top_user_series_validation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def events_top_user_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top user(s) daily session counts on the shared event table (wall times read as UTC)."""
-    plays = events_as_plays(read_table(spark, tables_dir, "events"))
-    frags = SS.session_fragments(plays, "user_id", "sec")
+    events = read_table(spark, tables_dir, "events")
+    hot = SS.hot_keys(events.select("user_id"), "user_id")
+    frags = SS.session_fragments(events_as_plays(events), "user_id", "sec", hot=hot)
     return top_daily_series(frags, "user_id").select(
         "user_id", "date", F.col("number_of_sessions").cast("long")
     )

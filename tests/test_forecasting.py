@@ -1,4 +1,4 @@
-"""Forecasting jobs against reference SQL, and candidate models on seeded series."""
+"""Forecasting jobs against check SQL, and candidate models on seeded series."""
 
 from __future__ import annotations
 

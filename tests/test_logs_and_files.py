@@ -1,4 +1,4 @@
-"""Log-line, play-quality, snapshot, raw-forecast and order jobs against reference SQL."""
+"""Log-line, play-quality, snapshot, raw-forecast and order jobs against check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Play-session jobs against reference SQL on the test tables (regular and odd rows)."""
+"""Play-session jobs against check SQL on the test tables (regular and odd rows)."""
 
 from __future__ import annotations
 

@@ -53,10 +53,13 @@ def plays(spark):
 
 @pytest.mark.parametrize("bucket", [60, 3600, 86400])
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
-def test_session_ids(spark, plays, bucket, zone):
+@pytest.mark.parametrize("split_hot", [False, True])
+def test_session_ids(spark, plays, bucket, zone, split_hot):
     spark.conf.set("spark.sql.session.timeZone", zone)
+    # With split_hot, user "a" is treated as a hot key and gets one-minute buckets.
+    hot = spark.createDataFrame([("a",)], "user_id string") if split_hot else None
     try:
-        got = SS.assign_session_ids(valid_plays(plays), "user_id", "sec", bucket_seconds=bucket)
+        got = SS.assign_session_ids(valid_plays(plays), "user_id", "sec", bucket_seconds=bucket, hot=hot)
         rows = sorted((r.user_id, r.sec, r.session_id) for r in got.collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -97,6 +100,13 @@ def test_gap_limits_match_sessionization(spark, plays):
         assert totals[gap] == SS.session_totals(frags, "user_id").agg(F.sum("total_sessions")).collect()[0][0]
 
 
+def test_hot_keys_are_bounded(spark):
+    rows = [("hot",)] * 500 + [(f"u{i}",) for i in range(500)] + [(None,)] * 10
+    keys = spark.createDataFrame(rows, "user_id string")
+    assert {r.user_id for r in SS.hot_keys(keys, "user_id", 0.01).collect()} == {"hot"}
+    assert SS.hot_keys(keys, "user_id", 0.001).count() == 501
+
+
 def test_empty_input_gives_typed_empty_results(spark):
     empty = _plays(spark, []).where(F.lit(False))
     frags = play_fragments(empty)

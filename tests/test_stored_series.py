@@ -1,4 +1,4 @@
-"""Stored-series jobs against reference SQL, plus properties of gap filling."""
+"""Stored-series jobs against check SQL, plus properties of gap filling."""
 
 from __future__ import annotations
 
