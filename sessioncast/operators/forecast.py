@@ -251,3 +251,74 @@ def forecast_from_models(models: DataFrame, horizon: int, levels: Sequence[float
         mean.alias("mean"),
         *quantile_columns(mean, se, levels),
     )
+
+
+def weight_grid(models: Sequence[str], steps: int) -> list[tuple[float, ...]]:
+    """All weight vectors over ``models`` with weights in multiples of 1/steps summing to 1."""
+    def compositions(total: int, parts: int):
+        if parts == 1:
+            yield (total,)
+            return
+        for first in range(total, -1, -1):
+            for rest in compositions(total - first, parts - 1):
+                yield (first, *rest)
+
+    return [tuple(c / steps for c in combo) for combo in compositions(steps, len(models))]
+
+
+def blend_scores(forecasts: DataFrame, models: Sequence[str] = CANDIDATES, steps: int = 4) -> DataFrame:
+    """Holdout RMSE of every weighted blend of the candidates on a fixed weight grid, per series.
+
+    For weights ``w`` the blend's mean squared error is ``w'Aw - 2w'b + c`` with
+    ``A = avg(f_m f_n)``, ``b = avg(y f_m)``, ``c = avg(y^2)``, so one grouped
+    aggregate of the holdout rows gives everything; each grid point is then
+    scored on that one row per series. Only series where every candidate is
+    defined are blended.
+    """
+    wide = (
+        forecasts.groupBy("item_id", "window", "step", "y").pivot("model", list(models)).agg(F.first("mean")).dropna()
+    )
+    m = list(models)
+    stats = [F.avg(F.col("y") * F.col("y")).alias("c")]
+    stats += [F.avg(F.col("y") * F.col(a)).alias(f"b_{a}") for a in m]
+    stats += [F.avg(F.col(a) * F.col(b)).alias(f"a_{a}_{b}") for i, a in enumerate(m) for b in m[i:]]
+    suff = wide.groupBy("item_id", "window").agg(*stats)
+    grid = weight_grid(m, steps)
+    points = F.array(
+        *[F.struct(*[F.lit(w).alias(name) for w, name in zip(vec, m)]) for vec in grid]
+    )
+    per_point = suff.select("*", F.explode(points).alias("w"))
+
+    def cross(a: str, b: str) -> Column:
+        key = f"a_{a}_{b}" if m.index(a) <= m.index(b) else f"a_{b}_{a}"
+        return F.col(f"w.{a}") * F.col(f"w.{b}") * F.col(key)
+
+    quad = sum((cross(a, b) for a in m for b in m), F.lit(0.0))
+    lin = sum((F.col(f"w.{a}") * F.col(f"b_{a}") for a in m), F.lit(0.0))
+    mse = F.greatest(quad - 2 * lin + F.col("c"), F.lit(0.0))
+    return per_point.select(
+        "item_id", "window", F.map_from_arrays(F.array(*[F.lit(a) for a in m]), F.array(*[F.col(f"w.{a}") for a in m])).alias("weights"),
+        F.sqrt(mse).alias("rmse"),
+    )
+
+
+def best_blends(scores: DataFrame) -> DataFrame:
+    """Lowest-RMSE blend per series and window; ties go to the smallest weights text."""
+    ranked = scores.withColumn("_key", F.to_json("weights"))
+    best = ranked.groupBy("item_id", "window").agg(F.min(F.struct("rmse", "_key")).alias("b"))
+    return best.select(
+        "item_id", "window", F.col("b.rmse").alias("rmse"), F.from_json("b._key", "map<string,double>").alias("weights")
+    )
+
+
+def blend_forecasts(forecasts: DataFrame, weights: DataFrame, levels: Sequence[float] = LEVELS) -> DataFrame:
+    """Weighted average of candidate forecasts (mean and each quantile) per series and day.
+
+    ``forecasts`` is ``forecast_from_models`` output; ``weights`` has ``item_id``
+    and a ``weights`` map from model name to weight.
+    """
+    cols = ["mean", *[level_column(l) for l in levels]]
+    weighted = forecasts.join(weights.select("item_id", "weights"), "item_id", "inner").withColumn(
+        "_w", F.coalesce(F.col("weights")[F.col("model")], F.lit(0.0))
+    )
+    return weighted.groupBy("item_id", "timestamp").agg(*[F.sum(F.col("_w") * F.col(c)).alias(c) for c in cols])

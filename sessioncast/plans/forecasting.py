@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessioncast.operators import forecast as M
+from sessioncast.operators import global_ar as G
 from sessioncast.plans.stored_series import KEY, VALUE, dense_history
 from sessioncast.sources.models import load_models, save_models
 from sessioncast.sources.tables import job_dir, read_table
@@ -117,3 +118,49 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = posixpath.join(job_dir(spark, "save_and_reload_models"), "models")
     save_models(train_winners(indexed_history(spark, tables_dir)), path)
     return M.forecast_from_models(load_models(spark, path), HORIZON)
+
+
+def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of the best weighted blend of the candidates per series.
+
+    Blend weights (multiples of 1/4) are chosen by RMSE on the 90-day holdout;
+    the candidates are then refit on the whole series and their forecasts,
+    means and quantiles alike, averaged with those weights.
+    """
+    series = indexed_history(spark, tables_dir)
+    blends = M.best_blends(M.blend_scores(M.backtest_forecasts(series, [1], HORIZON)))
+    refit = M.fit_candidates(M.training_stats(series, [0], HORIZON))
+    return M.blend_forecasts(M.forecast_from_models(refit, HORIZON), blends)
+
+
+def _global_ar(series: DataFrame, window: int) -> DataFrame:
+    """Fit the shared model on each series' training part for ``window`` and forecast after it.
+
+    The feature rows feed two passes (the fit and the residual quantiles), so
+    they are cached for the duration of the fit.
+    """
+    rows = G.training_rows(series, [window], HORIZON).cache()
+    phi, gamma = G.fit(rows)
+    residuals = G.residual_quantiles(rows, phi, gamma)
+    out = G.forecast(series, phi, gamma, residuals, HORIZON, window=window).checkpoint(eager=True)
+    rows.unpersist()
+    return out
+
+
+def global_ar_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day quantile forecast of every series from one autoregressive model fitted on all of them."""
+    return _global_ar(indexed_history(spark, tables_dir), 0)
+
+
+def global_ar_backtest_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout RMSE of the shared autoregressive model on each series longer than 90 days."""
+    series = indexed_history(spark, tables_dir)
+    fc = _global_ar(series, 1)
+    actual = series.select("item_id", F.col("date").alias("timestamp"), "y")
+    err = F.col("y") - F.col("mean")
+    return (
+        fc.join(actual, ["item_id", "timestamp"], "inner")
+        .groupBy("item_id")
+        .agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+        .select("item_id", F.lit("global_ar").alias("model"), "rmse")
+    )

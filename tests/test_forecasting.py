@@ -85,3 +85,60 @@ def test_holdout_values_never_change_fitted_parameters(spark):
     a = M.fit_candidates(M.training_stats(_series(spark, {"s": base}), [1], 90))
     b = M.fit_candidates(M.training_stats(_series(spark, {"s": changed}), [1], 90))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_blend_scores_match_brute_force(spark):
+    rng = random.Random(3)
+    series = _series(spark, {"s": [rng.randint(0, 9) for _ in range(200)], "t": [float(i % 7) for i in range(150)]})
+    fc = M.backtest_forecasts(series, [1], 90)
+    scores = M.blend_scores(fc)
+    rows = fc.where(F.col("item_id") == "s").collect()
+    by_step: dict[int, dict] = {}
+    for r in rows:
+        by_step.setdefault(r.step, {"y": r.y})[r.model] = r.mean
+    for r in scores.where(F.col("item_id") == "s").collect():
+        err = [
+            (v["y"] - sum(r.weights[m] * v[m] for m in M.CANDIDATES)) ** 2 for v in by_step.values()
+        ]
+        assert abs(r.rmse - math.sqrt(sum(err) / len(err))) < 1e-9
+    best = {r.item_id: r.rmse for r in M.best_blends(scores).collect()}
+    singles = {r.item_id: r.rmse for r in M.best_models(M.rmse_scores(fc)).collect()}
+    assert all(best[k] <= singles[k] + 1e-12 for k in best)
+    assert len(M.weight_grid(M.CANDIDATES, 4)) == 70
+
+
+def test_ensemble_forecast_shape(spark):
+    fc = P.ensemble_forecast(spark, data_dir("sf0.01"))
+    counts = fc.groupBy("item_id").agg(F.count("*").alias("n")).collect()
+    assert counts and all(r.n == 90 for r in counts)
+
+
+def test_global_ar_recovers_shared_coefficient(spark):
+    from sessioncast.operators import global_ar as G
+
+    rng = random.Random(11)
+    data = {}
+    for k in range(20):
+        level = 3 + k % 5
+        y = [float(level)]
+        for _ in range(399):
+            y.append(level + 0.6 * (y[-1] - level) + rng.gauss(0, 1))
+        data[f"s{k}"] = y
+    series = _series(spark, data)
+    rows = G.training_rows(series, [0], 90)
+    phi, gamma = G.fit(rows)
+    assert abs(phi[0] - 0.6) < 0.05
+    assert all(abs(p) < 0.1 for p in phi[1:])
+    fc = G.forecast(series, phi, gamma, G.residual_quantiles(rows, phi, gamma), 90)
+    got = fc.collect()
+    assert len(got) == 20 * 90
+    for r in got:
+        qs = [r[M.level_column(l)] for l in M.LEVELS]
+        assert qs == sorted(qs) and all(math.isfinite(q) for q in qs)
+
+
+def test_global_ar_jobs(spark):
+    fc = P.global_ar_forecast(spark, data_dir("sf0.01"))
+    assert fc.groupBy("item_id").count().where("count != 90").count() == 0
+    scores = P.global_ar_backtest_rmse(spark, data_dir("sf0.01")).collect()
+    assert scores and all(r.rmse >= 0 for r in scores)
