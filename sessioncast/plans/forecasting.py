@@ -12,6 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessioncast.operators import auto_arima as A
 from sessioncast.operators import forecast as M
 from sessioncast.operators import global_ar as G
 from sessioncast.plans.stored_series import KEY, VALUE, dense_history
@@ -164,3 +165,8 @@ def global_ar_backtest_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sqrt(F.avg(err * err)).alias("rmse"))
         .select("item_id", F.lit("global_ar").alias("model"), "rmse")
     )
+
+
+def auto_arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day quantile forecast of every series from its own automatically chosen ARIMA(p, d, 0)."""
+    return A.auto_arima_forecast(indexed_history(spark, tables_dir), HORIZON)

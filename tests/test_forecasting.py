@@ -142,3 +142,24 @@ def test_global_ar_jobs(spark):
     assert fc.groupBy("item_id").count().where("count != 90").count() == 0
     scores = P.global_ar_backtest_rmse(spark, data_dir("sf0.01")).collect()
     assert scores and all(r.rmse >= 0 for r in scores)
+
+
+def test_auto_arima_orders(spark):
+    from sessioncast.operators import auto_arima as A
+
+    rng = random.Random(5)
+    ar, walk = [0.0], [0.0]
+    for _ in range(599):
+        ar.append(0.7 * ar[-1] + rng.gauss(0, 1))
+        walk.append(walk[-1] + rng.gauss(0, 1))
+    import numpy as np
+
+    p, d, coef, _ = A.choose(np.array(ar))
+    assert d == 0 and p >= 1 and abs(coef[1] - 0.7) < 0.1
+    assert A.choose(np.array(walk))[1] == 1
+    series = _series(spark, {"ar": ar, "walk": walk, "one": [3.0]})
+    fc = A.auto_arima_forecast(series, 90).collect()
+    assert len(fc) == 3 * 90
+    for r in fc:
+        qs = [r[M.level_column(l)] for l in M.LEVELS]
+        assert qs == sorted(qs) and all(math.isfinite(q) for q in qs)
