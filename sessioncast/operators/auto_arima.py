@@ -30,9 +30,6 @@ from sessioncast.operators.forecast import LEVELS, level_column
 
 MAX_P = 7
 KPSS_CRITICAL_5PCT = 0.463
-# Standard normal quantiles of the forecast levels.
-_Z = [NormalDist().inv_cdf(l) for l in LEVELS]
-
 # Workers need this module's code; ship it with the grouped function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -106,7 +103,9 @@ def forecast_path(y: np.ndarray, p: int, d: int, coef: np.ndarray, sigma: float,
     return mean, se
 
 
-def _fit_and_forecast(horizon: int):
+def _fit_and_forecast(horizon: int, columns: Sequence[str], z_scores: Sequence[float]):
+    """Grouped function; it only uses this module, NumPy and pandas, so workers need no install."""
+
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
         y = pdf["y"].to_numpy(dtype=float)
@@ -121,8 +120,8 @@ def _fit_and_forecast(horizon: int):
                 "mean": mean,
             }
         )
-        for z, level in zip(_Z, LEVELS):
-            out[level_column(level)] = mean + z * se
+        for z, name in zip(z_scores, columns):
+            out[name] = mean + z * se
         return out
 
     return run
@@ -136,7 +135,8 @@ def auto_arima_forecast(series: DataFrame, horizon: int, levels: Sequence[float]
     """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
-    schema = "item_id string, model string, timestamp date, mean double, " + ", ".join(
-        f"{level_column(l)} double" for l in levels
-    )
-    return series.select("item_id", "date", "y").groupBy("item_id").applyInPandas(_fit_and_forecast(horizon), schema)
+    columns = [level_column(l) for l in levels]
+    z_scores = [NormalDist().inv_cdf(l) for l in levels]
+    schema = "item_id string, model string, timestamp date, mean double, " + ", ".join(f"{c} double" for c in columns)
+    run = _fit_and_forecast(horizon, columns, z_scores)
+    return series.select("item_id", "date", "y").groupBy("item_id").applyInPandas(run, schema)
