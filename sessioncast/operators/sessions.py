@@ -104,7 +104,11 @@ def mark_fragments(
     Rows with a null key or null seconds must already be removed.
     """
     sec = F.col(seconds)
-    bucketed = with_buckets(plays, key, seconds, bucket_seconds, hot)
+    # The explicit not-null filter matches what a later join on (key, _bucket)
+    # would infer, so every consumer of the marked rows shares one exchange.
+    bucketed = with_buckets(plays, key, seconds, bucket_seconds, hot).where(
+        F.col(key).isNotNull() & F.col(_BUCKET).isNotNull()
+    )
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(seconds)
     prev = F.lag(sec).over(in_bucket)
     breaks = F.when(prev.isNotNull() & (sec - prev > F.lit(gap_seconds)), 1).otherwise(0)
@@ -171,6 +175,7 @@ def assign_session_ids(
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     hot: DataFrame | None = None,
+    time: str | None = None,
 ) -> DataFrame:
     """Every input row with its ``session_id`` (a ``bigint``); no row is dropped or added.
 
@@ -178,14 +183,24 @@ def assign_session_ids(
     bucket always open new sessions, so a row's id is base + fragment number.
     The join is on ``(key, _bucket)``, the partitioning the window already
     produced, so the row side is not shuffled again.
+
+    When the rows carry a ``time`` column, the fragment side keeps it too (the
+    join also checks that a row is not earlier than its bucket's first play,
+    which always holds). Both sides then read the same columns, and Spark
+    shuffles the rows once and reuses that exchange for both sides.
     """
     marked = mark_fragments(plays, key, seconds, gap_seconds, bucket_seconds, hot)
-    frags = fragments(marked, key, seconds, gap_seconds)
-    base = frags.where(F.col(_FRAG) == 0).select(key, _BUCKET, F.col("session_id").alias("_base"))
-    return (
-        marked.join(base, [key, _BUCKET], "inner")
-        .withColumn("session_id", (F.col("_base") + F.col(_FRAG)).cast("long"))
-        .drop(_BUCKET, _FRAG, "_base")
+    frags = fragments(marked, key, seconds, gap_seconds, time)
+    base_cols = [key, _BUCKET, F.col("session_id").alias("_base")]
+    condition = [key, _BUCKET]
+    if time is not None:
+        base_cols.append(F.col("start_time").alias("_first_time"))
+    base = frags.where(F.col(_FRAG) == 0).select(*base_cols)
+    joined = marked.join(base, condition, "inner")
+    if time is not None:
+        joined = joined.where(F.col(time) >= F.col("_first_time")).drop("_first_time")
+    return joined.withColumn("session_id", (F.col("_base") + F.col(_FRAG)).cast("long")).drop(
+        _BUCKET, _FRAG, "_base"
     )
 
 

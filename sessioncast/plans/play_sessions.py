@@ -39,7 +39,7 @@ def sessionize_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid play with its UTC instant, UTC date and per-user session id."""
     raw = _plays(spark, tables_dir)
     plays = valid_plays(raw)
-    return SS.assign_session_ids(plays, KEY, "sec", hot=listener_hot_keys(raw)).select(
+    return SS.assign_session_ids(plays, KEY, "sec", hot=listener_hot_keys(raw), time="ts").select(
         KEY, "ts", utc_date_of_seconds("sec").alias("date"), "session_id"
     )
 
