@@ -18,13 +18,6 @@ from pyspark.sql import functions as F
 # Groups: 1 date, 2 separator, 3 clock time, 4 fraction with its dot, 5 zone.
 ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
-# Rewrites accepted text to ``yyyy-MM-ddTHH:mm:ss[.fraction][zone]`` in one pass,
-# keeping at most nine fraction digits.
-_CANONICAL_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?\d*(Z|[+-]\d{2}:\d{2})?$"
-
-# Parse format for the canonical text; the fraction holds up to nanoseconds.
-_NORMALISED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
-
 SECONDS_PER_DAY = 86400
 
 
@@ -35,17 +28,17 @@ def _group(text: Column, index: int) -> Column:
 def parse_iso_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text to a ``TimestampType`` instant, or null when invalid.
 
-    The text is matched against the accepted shape, rewritten by one regular
-    expression to a canonical form (``T`` separator, at most nine fraction
-    digits), given ``Z`` when it has no zone, and parsed with
-    ``try_to_timestamp``, which rejects impossible dates such as June 31
-    without raising under ANSI mode.
+    The accepted shape is checked with one regular expression; text without a
+    zone gets ``Z`` so it reads as UTC whatever the session time zone; then
+    Spark's own timestamp cast (a hand-written parser, much cheaper than a
+    pattern formatter) turns it into an instant. ``try_cast`` gives null for
+    impossible dates such as June 31 or hour 24 instead of raising under ANSI
+    mode. Fractions beyond microseconds are truncated.
     """
     text = F.col(text) if isinstance(text, str) else text
-    canonical = F.regexp_replace(text, _CANONICAL_PATTERN, "$1T$2$3$4")
-    has_zone = canonical.endswith("Z") | F.substring(canonical, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, canonical).otherwise(F.concat(canonical, F.lit("Z")))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned, F.lit(_NORMALISED_FORMAT)))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
 def time_text_format(text: Column | str) -> Column:
