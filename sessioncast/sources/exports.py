@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_series_tsv(series: DataFrame, path: str, order_by: tuple[str, ...] = ("date",)) -> None:
@@ -18,3 +18,12 @@ def write_series_tsv(series: DataFrame, path: str, order_by: tuple[str, ...] = (
         .option("header", True)
         .csv(path)
     )
+
+
+# Exported daily series: tab-separated with a header, bound by name.
+SERIES_TSV_SCHEMA = "date date, number_of_sessions bigint"
+
+
+def read_series_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported daily series back with its declared schema."""
+    return spark.read.csv(path, schema=SERIES_TSV_SCHEMA, sep="\t", header=True, enforceSchema=False)

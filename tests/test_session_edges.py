@@ -114,3 +114,17 @@ def test_empty_input_gives_typed_empty_results(spark):
     dense = S.densify(SS.daily_session_counts(frags, "user_id").select("user_id", "date", "number_of_sessions"), "user_id", bounds="global")
     assert dense.count() == 0 and dense.schema["date"].dataType.simpleString() == "date"
     assert SS.session_counts_for_gaps(valid_plays(empty), "user_id", [1200]).collect()[0].total_sessions == 0
+
+
+def test_exported_series_round_trip(spark, tmp_path):
+    from sessioncast.sources.exports import read_series_tsv, write_series_tsv
+
+    rows = [(dt.date(2024, 3, d), d * 2) for d in range(1, 11)]
+    series = spark.createDataFrame(rows, "date date, number_of_sessions long")
+    path = str(tmp_path / "processed_data")
+    write_series_tsv(series, path)
+    write_series_tsv(series, path)  # a rerun replaces the earlier output
+    back = read_series_tsv(spark, path)
+    assert sorted(tuple(r) for r in back.collect()) == rows
+    header = next(p for p in (tmp_path / "processed_data").iterdir() if p.name.startswith("part-")).read_text().splitlines()[0]
+    assert header == "date\tnumber_of_sessions"
