@@ -9,11 +9,15 @@ sessions or fall between them; the result equals sessionizing all plays seen
 so far, whatever the batching. State grows with the number of sessions (at
 most one per gap of the time span), not with the number of plays.
 
-Each batch emits the full, renumbered session list of every listener it
-touched. ``foreachBatch`` stores those lists, the listeners' daily counts and
-their totals under ``batch_id=<n>`` folders, overwriting a folder when a batch
-is retried, so replays are idempotent. The current view of a table is, per
-listener, the rows of the latest batch that touched it.
+Each batch emits, per touched listener, only what changed: the sessions from
+the first one that differs from the stored state (plus earlier sessions that
+share its first day, so that day's count can be recomputed), the listener's
+new total, and the first day whose daily count may have changed. Typical new
+plays extend the last session, so a heavy listener costs one row per batch,
+not its whole history. ``foreachBatch`` stores sessions, daily counts and
+totals under ``batch_id=<n>`` folders, overwriting a folder when a batch is
+retried, so replays are idempotent. The current view is the latest version of
+each row (sessions beyond a listener's latest total are gone).
 """
 
 from __future__ import annotations
@@ -35,7 +39,8 @@ from sessioncast.operators.sessions import DEFAULT_GAP_SECONDS
 from sessioncast.sources.play_lines import parse_play_lines
 
 SESSION_SCHEMA = (
-    "user_id string, session_id long, start_sec long, end_sec long, start_us long, end_us long, play_count long"
+    "user_id string, session_id long, start_sec long, end_sec long, start_us long, end_us long, play_count long, "
+    "total_sessions long, changed_from_sec long"
 )
 STATE_SCHEMA = (
     "start_sec array<long>, end_sec array<long>, start_us array<long>, end_us array<long>, plays array<long>"
@@ -72,6 +77,30 @@ def merge_sessions(
     return out_s, out_e, out_su, out_eu, out_p
 
 
+def first_change(old: tuple[np.ndarray, ...] | None, new: tuple[np.ndarray, ...]) -> int:
+    """Index of the first session that differs between the stored and the merged lists."""
+    if old is None:
+        return 0
+    n = min(len(old[0]), len(new[0]))
+    differs = np.zeros(n, dtype=bool)
+    for a, b in zip(old, new):
+        differs |= a[:n] != b[:n]
+    hits = np.flatnonzero(differs)
+    return int(hits[0]) if len(hits) else n
+
+
+def changed_suffix(old: tuple[np.ndarray, ...] | None, merged: tuple[np.ndarray, ...]) -> tuple[int, int]:
+    """(index of the first session to re-emit, first UTC day number whose count may change).
+
+    Sessions before the first changed one that end on its first day are
+    re-emitted too, so that day's count can be recomputed from emitted rows.
+    """
+    s, e = merged[0], merged[1]
+    k = min(first_change(old, merged), len(s) - 1)
+    first_day = int(s[k] // 86400)
+    return int(np.searchsorted(e // 86400, first_day, side="left")), first_day
+
+
 def _update(gap: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user,) = key
@@ -80,22 +109,26 @@ def _update(gap: int):
         sec = new["sec"].to_numpy(dtype=np.int64)
         us = new["us"].to_numpy(dtype=np.int64)
         parts = [(sec, sec, us, us, np.ones(len(sec), dtype=np.int64))]
+        old = None
         if state.exists:
-            old = state.get
-            parts.append(tuple(np.asarray(old[i], dtype=np.int64) for i in range(5)))
+            old = tuple(np.asarray(state.get[i], dtype=np.int64) for i in range(5))
+            parts.append(old)
         arrays = [np.concatenate([p[i] for p in parts]) for i in range(5)]
         merged = merge_sessions(*arrays, gap=gap)
         state.update(tuple(a.tolist() for a in merged))
         s, e, su, eu, p = merged
+        j, first_day = changed_suffix(old, merged)
         yield pd.DataFrame(
             {
                 "user_id": user,
-                "session_id": np.arange(1, len(s) + 1, dtype=np.int64),
-                "start_sec": s,
-                "end_sec": e,
-                "start_us": su,
-                "end_us": eu,
-                "play_count": p,
+                "session_id": np.arange(j + 1, len(s) + 1, dtype=np.int64),
+                "start_sec": s[j:],
+                "end_sec": e[j:],
+                "start_us": su[j:],
+                "end_us": eu[j:],
+                "play_count": p[j:],
+                "total_sessions": np.int64(len(s)),
+                "changed_from_sec": np.int64(first_day * 86400),
             }
         )
 
@@ -127,12 +160,15 @@ def _write_versions(out_dir: str):
         sessions = batch.withColumn("first_date", utc_date_of_seconds("start_sec")).withColumn(
             "last_date", utc_date_of_seconds("end_sec")
         )
-        # A session has a play on every day from its first to its last (gaps are shorter than a day).
-        daily = sessions.select("user_id", F.explode(F.sequence("first_date", "last_date")).alias("date")).groupBy(
-            "user_id", "date"
-        ).agg(F.count(F.lit(1)).alias("number_of_sessions"))
-        totals = sessions.groupBy("user_id").agg(F.max("session_id").alias("total_sessions"))
-        for name, table in zip(TABLES, (sessions, daily, totals)):
+        # A session has a play on every day from its first to its last (gaps are shorter than a day);
+        # only days from the first changed day on are recounted.
+        days = sessions.select(
+            "user_id", "changed_from_sec", F.explode(F.sequence("first_date", "last_date")).alias("date")
+        ).where(F.col("date") >= utc_date_of_seconds("changed_from_sec"))
+        daily = days.groupBy("user_id", "date").agg(F.count(F.lit(1)).alias("number_of_sessions"))
+        totals = batch.groupBy("user_id").agg(F.max("total_sessions").alias("total_sessions"))
+        tables = (sessions.drop("total_sessions", "changed_from_sec"), daily, totals)
+        for name, table in zip(TABLES, tables):
             table.write.mode("overwrite").parquet(posixpath.join(out_dir, name, f"batch_id={batch_id}"))
         batch.unpersist()
 
@@ -152,16 +188,30 @@ def start_sessions(lines: DataFrame, out_dir: str, checkpoint_dir: str, gap_seco
     return writer.start()
 
 
-def current_view(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Rows of ``table`` from the latest batch that touched each listener."""
+def current_view(spark: SparkSession, out_dir: str, table: str, keys: tuple[str, ...]) -> DataFrame:
+    """Latest version of every row of ``table``, identified by ``keys``."""
     versions = spark.read.parquet(posixpath.join(out_dir, table))
-    latest = versions.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, ["user_id", "batch_id"], "left_semi").drop("batch_id")
+    latest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+
+
+def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current session total per listener."""
+    return current_view(spark, out_dir, "totals", ("user_id",)).select(
+        "user_id", F.col("total_sessions").cast("long")
+    )
 
 
 def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current sessions: ``user_id, session_id, session_start, session_end, play_count``."""
-    return current_view(spark, out_dir, "sessions").select(
+    """Current sessions: ``user_id, session_id, session_start, session_end, play_count``.
+
+    Ids beyond a listener's current total belong to sessions merged away later.
+    """
+    sessions = current_view(spark, out_dir, "sessions", ("user_id", "session_id"))
+    live = sessions.join(current_totals(spark, out_dir), "user_id", "inner").where(
+        F.col("session_id") <= F.col("total_sessions")
+    )
+    return live.select(
         "user_id",
         "session_id",
         F.timestamp_micros("start_us").alias("session_start"),
@@ -172,12 +222,14 @@ def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current daily session counts per listener."""
-    return current_view(spark, out_dir, "daily").select("user_id", "date", F.col("number_of_sessions").cast("long"))
+    return current_view(spark, out_dir, "daily", ("user_id", "date")).select(
+        "user_id", "date", F.col("number_of_sessions").cast("long")
+    )
 
 
 def current_top_listeners(spark: SparkSession, out_dir: str) -> DataFrame:
     """Listeners whose current session total is the maximum, ties kept."""
-    totals = current_view(spark, out_dir, "totals").select("user_id", F.col("total_sessions").cast("long"))
+    totals = current_totals(spark, out_dir)
     top = totals.select(F.max("total_sessions")).scalar()
     return totals.where(F.col("total_sessions") == top)
 
