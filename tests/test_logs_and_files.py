@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessioncast.plans import misc_sql as MQ
 from sessioncast.plans import orders as O
@@ -60,3 +61,20 @@ def test_pipeline_end_to_end(spark):
     rows = reporting.pipeline_end_to_end(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 90 * len({r.item_id for r in rows})
     assert all(r.p_30 <= r["forecast(p_50)"] <= r.p_90 for r in rows)
+
+
+def test_upsert_is_idempotent(spark):
+    from sessioncast.operators import series as S
+    from sessioncast.operators import sessions as SS
+    from sessioncast.plans.play_sessions import play_fragments
+
+    tables = data_dir("odd")
+    history = S.collapse_history(spark.read.parquet(tables + "/session_series.parquet"))
+    fresh = SS.daily_session_counts(play_fragments(spark.read.parquet(tables + "/plays.parquet")), "user_id").select(
+        F.col("user_id").alias("series_id"), "date", "number_of_sessions"
+    )
+    once = L.upsert_daily_counts(history, fresh, "series_id", "number_of_sessions").cache()
+    twice = L.upsert_daily_counts(once, fresh, "series_id", "number_of_sessions")
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    kept = history.join(fresh.select("series_id", "date"), ["series_id", "date"], "left_anti")
+    assert kept.exceptAll(once).count() == 0
