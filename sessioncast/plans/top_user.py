@@ -45,9 +45,9 @@ def export_validation(series: DataFrame) -> DataFrame:
 
 def top_user_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top listener(s) daily series from the play log; validated, then exported as TSV."""
+    # The kept listeners' rows are checkpointed inside top_daily_series, so the
+    # validation, the export and the caller each rebuild only the cheap gap fill.
     series = top_daily_series(play_fragments(read_table(spark, tables_dir, "plays")), KEY)
-    # Validation, export and the caller all read the series: materialise it once.
-    series = series.checkpoint(eager=True)
     export_validation(series).show(truncate=False)
     out = posixpath.join(job_dir(spark, "top_user_daily_sessions"), "processed_data")
     write_series_tsv(series.select("date", "number_of_sessions"), out, ("date",))
