@@ -25,6 +25,7 @@ def _lines(spark, texts, received=None):
 
 
 def test_split_rules(spark):
+    # Log lines made up for the test, one per splitting rule.
     texts = [
         T.join("u1 t a an ti tn".split()),  # six fields
         "u2" + T + "t",  # two fields
@@ -56,6 +57,7 @@ def test_ingest_keeps_header_and_bad_lines(spark):
 
 
 def test_first_copy_wins(spark):
+    # Made-up plays: one delivered twice (the later copy arrives first), one other, a header line.
     row = T.join(["u1", "2024-07-01T10:00:00Z", "a", "an", "ti", "tn"])
     other = T.join(["u1", "2024-07-01T10:05:00Z", "a", "an", "ti", "tn"])
     header = T.join(PLAY_FIELDS)
