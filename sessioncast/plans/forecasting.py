@@ -17,7 +17,7 @@ from sessioncast.operators import forecast as M
 from sessioncast.operators import global_ar as G
 from sessioncast.plans.stored_series import KEY, VALUE, dense_history
 from sessioncast.sources.models import load_models, save_models
-from sessioncast.sources.tables import job_dir, read_table
+from sessioncast.sources.tables import checkpointed, job_dir, read_table
 
 HORIZON = 90
 
@@ -143,7 +143,7 @@ def _global_ar(series: DataFrame, window: int) -> DataFrame:
     rows = G.training_rows(series, [window], HORIZON).cache()
     phi, gamma = G.fit(rows)
     residuals = G.residual_quantiles(rows, phi, gamma)
-    out = G.forecast(series, phi, gamma, residuals, HORIZON, window=window).checkpoint(eager=True)
+    out = checkpointed(G.forecast(series, phi, gamma, residuals, HORIZON, window=window))
     rows.unpersist()
     return out
 

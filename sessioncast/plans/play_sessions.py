@@ -14,7 +14,7 @@ from sessioncast.functions.times import utc_date_of_seconds
 from sessioncast.operators import series as S
 from sessioncast.operators import sessions as SS
 from sessioncast.sources.plays import valid_plays
-from sessioncast.sources.tables import read_table
+from sessioncast.sources.tables import checkpointed, read_table
 
 KEY = "user_id"
 
@@ -69,7 +69,7 @@ def _checkpointed_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     scanning and sessionizing the log again for each read.
     """
     daily = SS.daily_session_counts(play_fragments(_plays(spark, tables_dir)), KEY)
-    return daily.select(KEY, "date", "number_of_sessions").checkpoint(eager=True)
+    return checkpointed(daily.select(KEY, "date", "number_of_sessions"))
 
 
 def dense_daily_sessions_shared_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from sessioncast.operators import sessions as SS
 from sessioncast.plans.play_sessions import KEY, play_fragments
 from sessioncast.sources.exports import write_series_tsv
 from sessioncast.sources.plays import events_as_plays
-from sessioncast.sources.tables import job_dir, read_table
+from sessioncast.sources.tables import checkpointed, job_dir, read_table
 
 
 def top_daily_series(frags: DataFrame, key: str) -> DataFrame:
@@ -31,7 +31,7 @@ def top_daily_series(frags: DataFrame, key: str) -> DataFrame:
     """
     daily = SS.daily_session_counts(frags, key)
     kept = SS.top_by_rank(SS.totals_from_daily(daily, key), "total_sessions", 1).select(key)
-    kept_daily = daily.join(kept, key, "left_semi").select(key, "date", "number_of_sessions").checkpoint(eager=True)
+    kept_daily = checkpointed(daily.join(kept, key, "left_semi").select(key, "date", "number_of_sessions"))
     return S.densify(kept_daily, key, "date", "number_of_sessions", bounds="global")
 
 

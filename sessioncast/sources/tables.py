@@ -39,3 +39,13 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """Output folder of one job inside the work folder; ``fresh`` adds a unique run folder."""
     base = posixpath.join(work_dir(spark), "sessioncast", job)
     return posixpath.join(base, uuid.uuid4().hex) if fresh else base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used for tables that a job reads several times and that are much smaller
+    than its inputs; recomputation after a lost executor then starts here.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
