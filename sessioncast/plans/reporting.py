@@ -19,7 +19,9 @@ from sessioncast.sources.tables import job_dir, read_table
 
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report as comma-separated text with a header, replacing earlier output."""
-    report.orderBy(*report.columns[:2]).write.mode("overwrite").option("header", True).csv(path)
+    report.orderBy(*report.columns[:2]).write.mode("overwrite").options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:

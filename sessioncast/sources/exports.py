@@ -16,6 +16,8 @@ def write_series_tsv(series: DataFrame, path: str, order_by: tuple[str, ...] = (
         .write.mode("overwrite")
         .option("sep", "\t")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

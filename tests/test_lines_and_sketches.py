@@ -112,3 +112,18 @@ def test_heavy_listeners_bounds(spark, exact):
             assert user not in got
     for user, est in got.items():
         assert abs(est - counts[user]) <= 0.001 * n
+
+
+def test_log_file_reader_round_trip(spark, tmp_path):
+    from sessioncast.sources.play_lines import read_play_log_files
+
+    plays = spark.read.parquet(data_dir("odd") + "/plays.parquet")
+    plain = F.lit(True)
+    for f in PLAY_FIELDS:
+        # Rows whose text a plain tab-separated file can hold unchanged.
+        plain = plain & (F.col(f).isNull() | (~F.col(f).rlike('[\\t\\r\\n"]') & (F.col(f) != "")))
+    kept = plays.where(plain)
+    path = str(tmp_path / "log")
+    kept.write.options(sep="\t", quote="\u0000", header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    back = read_play_log_files(spark, path)
+    assert back.exceptAll(kept).count() == 0 and kept.exceptAll(back).count() == 0
