@@ -70,3 +70,11 @@ def backtest_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col(VALUE).cast("double").alias("target"),
         F.when(from_end < HORIZON, F.lit("validation")).otherwise(F.lit("train")).alias("split"),
     )
+
+
+def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily sessions per series and ISO weekday (1 = Monday .. 7 = Sunday) over its gap-free history."""
+    dense = dense_history(_history(spark, tables_dir))
+    return dense.groupBy(KEY, (F.weekday("date") + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg(F.col(VALUE).cast("double")).alias("mean")
+    )

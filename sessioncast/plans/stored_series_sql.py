@@ -69,3 +69,8 @@ SELECT series_id AS item_id, date AS timestamp, CAST(v AS DOUBLE) AS target,
        CASE WHEN hi - date < 90 THEN 'validation' ELSE 'train' END AS split
 FROM dense WHERE hi - lo + 1 > 90
 """
+
+WEEKDAY_PROFILE_SQL = DENSE_HISTORY_CTE + """
+SELECT series_id, CAST(isodow(date) AS INTEGER) AS weekday, CAST(count(*) AS BIGINT) AS days, avg(v) AS mean
+FROM dense GROUP BY series_id, isodow(date)
+"""

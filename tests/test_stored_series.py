@@ -20,6 +20,7 @@ CASES = [
     (P.series_yearly_means, Q.SERIES_YEARLY_MEANS_SQL),
     (P.forecast_calendar, Q.FORECAST_CALENDAR_SQL),
     (P.backtest_split, Q.BACKTEST_SPLIT_SQL),
+    (P.weekday_profile, Q.WEEKDAY_PROFILE_SQL),
 ]
 
 
