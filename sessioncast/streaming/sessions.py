@@ -42,6 +42,7 @@ SESSION_SCHEMA = (
     "user_id string, session_id long, start_sec long, end_sec long, start_us long, end_us long, play_count long, "
     "total_sessions long, changed_from_sec long"
 )
+INTERVAL_SCHEMA = "user_id string, start_sec long, end_sec long, start_us long, end_us long, plays long"
 STATE_SCHEMA = (
     "start_sec array<long>, end_sec array<long>, start_us array<long>, end_us array<long>, plays array<long>"
 )
@@ -104,11 +105,8 @@ def changed_suffix(old: tuple[np.ndarray, ...] | None, merged: tuple[np.ndarray,
 def _update(gap: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user,) = key
-        frames = list(batches)
-        new = pd.concat(frames) if frames else pd.DataFrame({"sec": [], "us": []})
-        sec = new["sec"].to_numpy(dtype=np.int64)
-        us = new["us"].to_numpy(dtype=np.int64)
-        parts = [(sec, sec, us, us, np.ones(len(sec), dtype=np.int64))]
+        new = pd.concat(list(batches))
+        parts = [tuple(new[c].to_numpy(dtype=np.int64) for c in ("start_sec", "end_sec", "start_us", "end_us", "plays"))]
         old = None
         if state.exists:
             old = tuple(np.asarray(state.get[i], dtype=np.int64) for i in range(5))
@@ -146,9 +144,32 @@ def stream_plays(lines: DataFrame) -> DataFrame:
     )
 
 
+def _partial_intervals(gap: int):
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for user, rows in pdf.groupby("user_id", sort=False):
+                sec = rows["sec"].to_numpy(dtype=np.int64)
+                us = rows["us"].to_numpy(dtype=np.int64)
+                s, e, su, eu, p = merge_sessions(sec, sec, us, us, np.ones(len(sec), dtype=np.int64), gap=gap)
+                out.append(pd.DataFrame({"user_id": user, "start_sec": s, "end_sec": e, "start_us": su, "end_us": eu, "plays": p}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return reduce
+
+
 def session_updates(lines: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """Per micro-batch, the complete renumbered sessions of every listener with new plays."""
-    return stream_plays(lines).groupBy("user_id").applyInPandasWithState(
+    """Per micro-batch, the changed sessions of every listener with new plays.
+
+    Plays are first merged into session intervals inside each input batch
+    (a map-side combine, like a partial aggregation): merging is associative,
+    so the state update then receives a few intervals per listener instead of
+    every play, and a listener with a large share of the stream does not put
+    that share of each micro-batch into one task.
+    """
+    intervals = stream_plays(lines).mapInPandas(_partial_intervals(gap_seconds), INTERVAL_SCHEMA)
+    return intervals.groupBy("user_id").applyInPandasWithState(
         _update(gap_seconds), SESSION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -62,3 +62,16 @@ def test_incremental_emission_matches_full_recount():
         expected = _full(seen)
         assert [view_sessions[i] for i in range(1, total + 1)] == expected
         assert view_daily == _daily(expected)
+
+
+def test_pre_merged_intervals_give_the_same_sessions():
+    rng = random.Random(2)
+    for _ in range(30):
+        plays = np.array([rng.randint(0, 3 * 86400) for _ in range(rng.randint(1, 120))], dtype=np.int64)
+        ones = np.ones(len(plays), dtype=np.int64)
+        direct = merge_sessions(plays, plays, plays, plays, ones, gap=1200)
+        chunks = np.array_split(plays, rng.randint(1, 5))
+        partial = [merge_sessions(c, c, c, c, np.ones(len(c), dtype=np.int64), gap=1200) for c in chunks if len(c)]
+        combined = merge_sessions(*[np.concatenate([p[i] for p in partial]) for i in range(5)], gap=1200)
+        for a, b in zip(direct, combined):
+            assert a.tolist() == b.tolist()
