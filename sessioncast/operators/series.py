@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 def collapse_history(df: DataFrame, key: str = "series_id", date: str = "date", value: str = "number_of_sessions") -> DataFrame:
     """One row per ``(key, date)``: rows with a null date dropped, exact repeats counted once,
     the remaining values of one date added (a null adds 0)."""
+    # Exact repeats share their value, so "repeats once, the rest added, null adds 0"
+    # is a sum of the distinct values with null read as 0. Rows are hash-partitioned
+    # on (key, date) once; the de-duplication and the sum both reuse that layout.
     return (
         df.select(key, date, value)
         .where(F.col(date).isNotNull())
-        .distinct()
+        .repartition(key, date)
         .groupBy(key, date)
-        .agg(F.sum(F.coalesce(F.col(value), F.lit(0))).cast("long").alias(value))
+        .agg(F.sum_distinct(F.coalesce(F.col(value), F.lit(0))).cast("long").alias(value))
     )
 
 
@@ -48,6 +51,7 @@ def densify(
     bounds: str | DataFrame = "per_key",
     fill: Column | int | float = 0,
     keep_span: bool = False,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Gap-free series: every day of each key's calendar, absent days as ``fill``.
 
@@ -56,9 +60,12 @@ def densify(
     A one-row DataFrame with ``first_date``/``last_date`` (see ``day_bounds``)
     gives every key that calendar; pass one computed from a cheap source when
     ``df`` itself is expensive, since the bounds are a separate (scalar)
-    subquery. ``df`` must hold at most one row per ``(key, date)``.
+    subquery. ``df`` must hold at most one row per ``(key, date)``. ``spans``
+    (``key, first_date, last_date``) may be passed when a cheaper source has them.
     """
-    if isinstance(bounds, DataFrame) or bounds == "global":
+    if spans is not None:
+        pass
+    elif isinstance(bounds, DataFrame) or bounds == "global":
         source = day_bounds(df, date) if isinstance(bounds, str) else bounds
         # One struct-valued scalar subquery, evaluated once for both ends.
         both = source.select(F.struct("first_date", "last_date")).scalar()

@@ -23,9 +23,14 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_history(history: DataFrame, keep_span: bool = False) -> DataFrame:
-    """Collapsed and gap-filled series: ``series_id, date, number_of_sessions``."""
+    """Collapsed and gap-filled series: ``series_id, date, number_of_sessions``.
+
+    Each series' span comes straight from its dated rows (a partial aggregate
+    over two columns), so the collapsed values are shuffled once.
+    """
     collapsed = S.collapse_history(history, KEY, "date", VALUE)
-    return S.densify(collapsed, KEY, "date", VALUE, bounds="per_key", keep_span=keep_span)
+    spans = S.key_spans(history.where(F.col("date").isNotNull()), KEY, "date")
+    return S.densify(collapsed, KEY, "date", VALUE, bounds="per_key", keep_span=keep_span, spans=spans)
 
 
 def densify_series(spark: SparkSession, tables_dir: str) -> DataFrame:
