@@ -82,7 +82,9 @@ def choose(y: np.ndarray) -> tuple[int, int, np.ndarray, float]:
     return best[0], best[1], best[2], best[3][1]
 
 
-def forecast_path(y: np.ndarray, p: int, d: int, coef: np.ndarray, sigma: float, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+def forecast_path(
+    y: np.ndarray, p: int, d: int, coef: np.ndarray, sigma: float, horizon: int
+) -> tuple[np.ndarray, np.ndarray]:
     """(means, standard errors) for steps 1..horizon."""
     x = list(np.diff(y, d)) if d else list(y)
     c, phi = coef[0], coef[1:]

@@ -150,13 +150,18 @@ def fit_candidates(stats: DataFrame) -> DataFrame:
         *[
             F.when(
                 defined,
-                F.struct(F.lit(name).alias("model"), params.cast("array<double>").alias("params"), sigma.cast("double").alias("sigma")),
+                F.struct(
+                    F.lit(name).alias("model"),
+                    params.cast("array<double>").alias("params"),
+                    sigma.cast("double").alias("sigma"),
+                ),
             )
             for name, defined, params, sigma in specs
         ]
     )
+    defined_models = F.explode(F.filter(options, lambda o: o.isNotNull())).alias("m")
     return (
-        s.select("item_id", "window", "n_obs", "trained_through", F.explode(F.filter(options, lambda o: o.isNotNull())).alias("m"))
+        s.select("item_id", "window", "n_obs", "trained_through", defined_models)
         .select("item_id", "window", "m.model", F.col("n_obs").cast("long"), "trained_through", "m.params", "m.sigma")
     )
 
@@ -296,10 +301,8 @@ def blend_scores(forecasts: DataFrame, models: Sequence[str] = CANDIDATES, steps
     quad = sum((cross(a, b) for a in m for b in m), F.lit(0.0))
     lin = sum((F.col(f"w.{a}") * F.col(f"b_{a}") for a in m), F.lit(0.0))
     mse = F.greatest(quad - 2 * lin + F.col("c"), F.lit(0.0))
-    return per_point.select(
-        "item_id", "window", F.map_from_arrays(F.array(*[F.lit(a) for a in m]), F.array(*[F.col(f"w.{a}") for a in m])).alias("weights"),
-        F.sqrt(mse).alias("rmse"),
-    )
+    weights = F.map_from_arrays(F.array(*[F.lit(a) for a in m]), F.array(*[F.col(f"w.{a}") for a in m]))
+    return per_point.select("item_id", "window", weights.alias("weights"), F.sqrt(mse).alias("rmse"))
 
 
 def best_blends(scores: DataFrame) -> DataFrame:

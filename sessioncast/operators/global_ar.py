@@ -80,7 +80,9 @@ def _one_step(phi: Sequence[float], gamma: Sequence[float]) -> Column:
     return lags + weekday
 
 
-def residual_quantiles(rows: DataFrame, phi: Sequence[float], gamma: Sequence[float], levels: Sequence[float] = LEVELS) -> DataFrame:
+def residual_quantiles(
+    rows: DataFrame, phi: Sequence[float], gamma: Sequence[float], levels: Sequence[float] = LEVELS
+) -> DataFrame:
     """One row: pooled quantiles of the scaled one-step residuals, as an array in level order."""
     resid = F.col("z") - _one_step(phi, gamma)
     return rows.agg(F.percentile_approx(resid, list(levels), 10_000).alias("r"))
