@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from sessioncast.functions.lines import PLAY_FIELDS
 from sessioncast.functions.times import epoch_seconds, epoch_seconds_of_ntz, parse_iso_instant, utc_date_of_seconds
@@ -49,8 +49,13 @@ def split_valid_invalid(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def events_as_plays(events: DataFrame, user: str = "user_id", time: str = "ts") -> DataFrame:
-    """Event rows (wall-time ``TIMESTAMP_NTZ`` read as UTC) as clean plays: ``user, sec, date``."""
-    sec = epoch_seconds_of_ntz(time)
+    """Event rows as clean plays: ``user, sec, date``.
+
+    Wall times (``TIMESTAMP_NTZ``) are read as UTC; instants (``TIMESTAMP``)
+    are used as they are. Neither depends on the session time zone.
+    """
+    is_wall_time = isinstance(events.schema[time].dataType, TimestampNTZType)
+    sec = epoch_seconds_of_ntz(time) if is_wall_time else epoch_seconds(time)
     return (
         events.select(user, time)
         .where(F.col(user).isNotNull() & F.col(time).isNotNull())

@@ -128,3 +128,13 @@ def test_exported_series_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == rows
     header = next(p for p in (tmp_path / "processed_data").iterdir() if p.name.startswith("part-")).read_text().splitlines()[0]
     assert header == "date\tnumber_of_sessions"
+
+
+def test_event_times_as_wall_time_or_instant(spark):
+    from sessioncast.sources.plays import events_as_plays
+
+    wall = spark.createDataFrame([(1, dt.datetime(2024, 1, 2, 3, 4, 5))], "user_id long, ts timestamp_ntz")
+    instant = wall.select("user_id", F.to_utc_timestamp(F.col("ts").cast("string"), "UTC").alias("ts"))
+    a = events_as_plays(wall).collect()[0]
+    b = events_as_plays(instant).collect()[0]
+    assert a.sec == b.sec == 1704164645 and a.date == b.date == dt.date(2024, 1, 2)
