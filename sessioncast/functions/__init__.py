@@ -8,7 +8,7 @@ from sessioncast.functions.times import (
     time_text_format,
     utc_date_of_seconds,
 )
-from sessioncast.functions.lines import PLAY_FIELDS, play_line_tokens, split_play_line, strip_trailing_cr
+from sessioncast.functions.lines import PLAY_FIELDS, play_field, play_line_tokens, split_play_line, strip_trailing_cr
 from sessioncast.functions.numbers import parse_count
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "epoch_seconds_of_ntz",
     "parse_count",
     "parse_iso_instant",
+    "play_field",
     "play_line_tokens",
     "split_play_line",
     "strip_trailing_cr",

@@ -11,8 +11,9 @@ The rules follow a headerless TSV reader with a double-quote character:
   of the line, loses the opening quote, and every later field is null;
 * any other quote is plain text.
 
-Everything is one ``regexp_extract_all`` plus array functions, so a line is
-split inside the JVM without a Python round trip.
+One ``regexp_extract_all`` finds the fields; each of the six is then unquoted
+with plain string expressions, so the whole split is generated code in the
+JVM with no Python round trip.
 """
 
 from __future__ import annotations
@@ -48,12 +49,17 @@ def _unquote(token: Column) -> Column:
 
 
 def play_line_tokens(line: Column | str) -> Column:
-    """All fields of a log line (trailing CR already dropped), unquoted, empty ones null."""
+    """Raw field tokens of a log line (trailing CR already dropped), quotes still on."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), F.lit(1)), _unquote)
+    return F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), F.lit(1))
+
+
+def play_field(tokens: Column, position: int) -> Column:
+    """Field ``position`` (0-based) from ``play_line_tokens``: unquoted, empty as null, missing as null."""
+    return _unquote(F.get(tokens, position))
 
 
 def split_play_line(line: Column | str) -> Column:
     """Split a log line (trailing CR already dropped) into a struct of six nullable strings."""
     tokens = play_line_tokens(line)
-    return F.struct(*[F.get(tokens, i).alias(name) for i, name in enumerate(PLAY_FIELDS)])
+    return F.struct(*[play_field(tokens, i).alias(name) for i, name in enumerate(PLAY_FIELDS)])
