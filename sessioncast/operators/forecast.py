@@ -78,9 +78,11 @@ def training_stats(series: DataFrame, windows: Sequence[int], horizon: int) -> D
     the candidates need. Windows without a training day are absent.
     """
     wins = F.array(*[F.lit(int(w)) for w in windows])
-    rows = series.select(
-        "*", F.explode(F.filter(wins, lambda w: F.col("idx") < _cut(w, horizon))).alias("window")
-    ).withColumn("cut", _cut(F.col("window"), horizon))
+    rows = (
+        series.select("*", F.explode(wins).alias("window"))
+        .where(F.col("idx") < _cut(F.col("window"), horizon))
+        .withColumn("cut", _cut(F.col("window"), horizon))
+    )
     last_week = [F.max(F.when(F.col("idx") == F.col("cut") - SEASON + k, F.col("y"))) for k in range(SEASON)]
     d1 = F.col("y") - F.col("lag1")
     d7 = F.col("y") - F.col("lag7")
@@ -159,9 +161,9 @@ def fit_candidates(stats: DataFrame) -> DataFrame:
             for name, defined, params, sigma in specs
         ]
     )
-    defined_models = F.explode(F.filter(options, lambda o: o.isNotNull())).alias("m")
     return (
-        s.select("item_id", "window", "n_obs", "trained_through", defined_models)
+        s.select("item_id", "window", "n_obs", "trained_through", F.explode(options).alias("m"))
+        .where(F.col("m").isNotNull())
         .select("item_id", "window", "m.model", F.col("n_obs").cast("long"), "trained_through", "m.params", "m.sigma")
     )
 
@@ -204,12 +206,10 @@ def quantile_columns(mean: Column, se: Column, levels: Sequence[float] = LEVELS)
 def holdout_rows(series: DataFrame, windows: Sequence[int], horizon: int) -> DataFrame:
     """Scored days per window: ``item_id, window, step, date, y`` for the ``horizon`` days after the cut."""
     wins = F.array(*[F.lit(int(w)) for w in windows])
-
-    def in_holdout(w: Column) -> Column:
-        cut = _cut(w, horizon)
-        return (F.col("idx") >= cut) & (F.col("idx") < cut + horizon) & (cut >= 1)
-
-    rows = series.select("item_id", "date", "y", "idx", "n", F.explode(F.filter(wins, in_holdout)).alias("window"))
+    cut = _cut(F.col("window"), horizon)
+    rows = series.select("item_id", "date", "y", "idx", "n", F.explode(wins).alias("window")).where(
+        (F.col("idx") >= cut) & (F.col("idx") < cut + horizon) & (cut >= 1)
+    )
     return rows.select(
         "item_id", "window", (F.col("idx") - _cut(F.col("window"), horizon) + 1).alias("step"), "date", "y"
     )

@@ -49,9 +49,11 @@ def training_rows(series: DataFrame, windows: Sequence[int], horizon: int) -> Da
         "item_id", "date", "y", "idx", "n", *[F.lag("y", k).over(ordered).alias(f"_y{k}") for k in range(1, LAGS + 1)]
     )
     wins = F.array(*[F.lit(int(w)) for w in windows])
-    rows = with_lags.select(
-        "*", F.explode(F.filter(wins, lambda w: F.col("idx") < F.col("n") - w * horizon)).alias("window")
-    ).withColumn("cut", F.col("n") - F.col("window") * horizon)
+    rows = (
+        with_lags.select("*", F.explode(wins).alias("window"))
+        .where(F.col("idx") < F.col("n") - F.col("window") * horizon)
+        .withColumn("cut", F.col("n") - F.col("window") * horizon)
+    )
     per_window = Window.partitionBy("item_id", "window")
     scale = 1 + F.avg("y").over(per_window)
     scaled = rows.withColumn("scale", scale).withColumn("z", F.col("y") / F.col("scale"))
