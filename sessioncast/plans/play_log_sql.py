@@ -71,7 +71,7 @@ FROM fresh f FULL OUTER JOIN hist h ON f.series_id = h.series_id AND f.date = h.
 """
 
 # Valid log lines: user and time are the first two tab-separated fields.
-_VALID_LINES = f"""
+VALID_LINE_PLAYS_CTE = f"""
 WITH parsed AS (
   SELECT line_id, file_name, received_at,
          nullif(split_part(t, chr(9), 1), '') AS user_id, nullif(split_part(t, chr(9), 2), '') AS timestamp
@@ -79,7 +79,7 @@ WITH parsed AS (
   WHERE t <> ''
 ),
 valid AS (
-  SELECT line_id, file_name, received_at,
+  SELECT line_id, file_name, received_at, user_id,
     make_timestamp(epoch_us(TRY_CAST(regexp_extract(timestamp, {_ISO}, 1) || 'T' || regexp_extract(timestamp, {_ISO}, 3)
       || substr(regexp_extract(timestamp, {_ISO}, 4), 1, 7)
       || CASE WHEN regexp_extract(timestamp, {_ISO}, 5) IN ('', 'Z') THEN '+00:00' ELSE regexp_extract(timestamp, {_ISO}, 5) END
@@ -88,7 +88,7 @@ valid AS (
 )
 """
 
-LATE_PLAY_LINES_SQL = _VALID_LINES + """,
+LATE_PLAY_LINES_SQL = VALID_LINE_PLAYS_CTE + """,
 arrivals AS (SELECT received_at, max(played_at) AS latest FROM valid GROUP BY received_at),
 marks AS (
   SELECT received_at, max(latest) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
