@@ -7,7 +7,7 @@ straightforward formulation: a per-user window over all valid plays.
 # Valid plays and their session ids, as common table expressions.
 VALID_SESSIONIZED_PLAYS_CTE = r"""
 WITH parts AS (
-  SELECT user_id,
+  SELECT user_id, track_id,
          regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$', 1) AS d,
          regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$', 3) AS t,
          regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$', 4) AS f,
@@ -17,13 +17,13 @@ WITH parts AS (
     AND regexp_full_match(timestamp, '^(\d{4}-\d{2}-\d{2})([T ])(\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$')
 ),
 parsed AS (
-  SELECT user_id,
+  SELECT user_id, track_id,
          TRY_CAST(d || 'T' || t || substr(f, 1, 7) || CASE WHEN z IN ('', 'Z') THEN '+00:00' ELSE z END AS TIMESTAMPTZ) AS tz
   FROM parts
   WHERE substr(t, 1, 2) <= '23'
 ),
 valid AS (
-  SELECT user_id, make_timestamp(epoch_us(tz)) AS ts, epoch_us(tz) // 1000000 AS sec,
+  SELECT user_id, track_id, make_timestamp(epoch_us(tz)) AS ts, epoch_us(tz) // 1000000 AS sec,
          CAST(to_timestamp(epoch_us(tz) // 1000000) AT TIME ZONE 'UTC' AS DATE) AS date
   FROM parsed WHERE tz IS NOT NULL
 ),
@@ -141,3 +141,17 @@ SELECT CAST(lim AS INTEGER) AS gap_seconds,
        CAST((SELECT count(*) FROM gaps WHERE g IS NULL OR g > lim) AS BIGINT) AS total_sessions
 FROM limits
 """
+
+# The estimate jobs count exactly, so exact SQL states their results (a stricter check than their bounds).
+APPROX_DAILY_DISTINCT_LISTENERS_SQL = VALID_SESSIONIZED_PLAYS_CTE + """
+SELECT date, CAST(count(DISTINCT user_id) AS BIGINT) AS listeners FROM valid GROUP BY date
+"""
+
+APPROX_HEAVY_LISTENERS_SQL = VALID_SESSIONIZED_PLAYS_CTE + """,
+counts AS (SELECT user_id, count(*) AS plays FROM valid GROUP BY user_id)
+SELECT user_id, CAST(plays AS BIGINT) AS plays FROM counts WHERE plays >= 0.01 * (SELECT count(*) FROM valid)
+"""
+
+APPROX_DISTINCT_TRACKS_PER_LISTENER_SQL = VALID_SESSIONIZED_PLAYS_CTE + """
+SELECT user_id, CAST(count(DISTINCT track_id) AS BIGINT) AS distinct_tracks FROM valid GROUP BY user_id
+"""

@@ -127,3 +127,14 @@ def test_log_file_reader_round_trip(spark, tmp_path):
     kept.write.options(sep="\t", quote="\u0000", header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     back = read_play_log_files(spark, path)
     assert back.exceptAll(kept).count() == 0 and kept.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimate_jobs_match_exact_sql(spark, scale):
+    from sessioncast.plans import play_sessions_sql as Q
+    from tests.conftest import assert_same_rows, duck
+
+    tables = data_dir(scale)
+    assert_same_rows(K.approx_daily_distinct_listeners(spark, tables), duck(tables), Q.APPROX_DAILY_DISTINCT_LISTENERS_SQL)
+    assert_same_rows(K.approx_distinct_tracks_per_listener(spark, tables), duck(tables), Q.APPROX_DISTINCT_TRACKS_PER_LISTENER_SQL)
+    assert_same_rows(K.approx_heavy_listeners(spark, tables), duck(tables), Q.APPROX_HEAVY_LISTENERS_SQL)
