@@ -18,6 +18,7 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sessioncast.llm.suffix_array import spread, suffix_arrays
 from sessioncast.sources.tables import job_dir
@@ -273,7 +274,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     return joined.withColumn("_parts", remove(text, "_first", "_n")).withColumns(parts).drop("_id", "_doc", "_mark", "_first", "_n", "_parts")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def readable(kept: pd.Series) -> pd.Series:
     """The text of UTF-8 bytes; characters that were cut in two are left out."""
     return kept.map(lambda data: None if data is None else data.decode("utf-8", "ignore"))
