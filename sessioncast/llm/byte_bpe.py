@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessioncast.llm.memory import Recent, worker_state
+
 # Symbols: the class of a code point; white space is told apart by what follows it.
 LETTER, NUMBER, OTHER, SPACE_IN_RUN, SPACE_LAST, BLANK_LAST, SHORT_FORM, LONG_FORM = range(8)
 # States: what the match before a code point is in the middle of.
@@ -31,8 +33,9 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, AFTER_BLANK, ONE_LEFT, TWO_
 
 #: Code points of the Unicode property White_Space.
 WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: Longer slices are merged each time instead of remembered.
+LONG = 100
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-CACHED_SLICES = 600_000
 
 
 @lru_cache(1)
@@ -120,7 +123,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.bytes_of = ranks, {rank: token for token, rank in ranks.items()}
         self.id_of = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.cached: dict[str, bytes] = {}
+        self.cached = Recent(lambda piece: self.merge(piece.encode()))
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -170,28 +173,13 @@ class ByteBpe:
     def encode(self, text: str) -> tuple[bytes, np.ndarray]:
         """The ids as little-endian unsigned 32-bit integers, and where each match starts in the text."""
         starts = match_starts(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
-        cuts, cached, out = [*starts.tolist(), len(text)], self.cached, []
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            piece = text[start:end]
-            ids = cached.get(piece)
-            if ids is None:
-                if len(cached) >= CACHED_SLICES:
-                    cached.clear()
-                ids = self.merge(piece.encode())
-                if len(piece) < 100:
-                    cached[piece] = ids
-            out.append(ids)
-        return b"".join(out), starts
+        cuts, cached = [*starts.tolist(), len(text)], self.cached
+        return b"".join([cached[text[i:j]] if j - i < LONG else self.merge(text[i:j].encode()) for i, j in zip(cuts, cuts[1:], strict=False)]), starts
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(2)
-def vocabulary(path: str) -> ByteBpe:
-    return ByteBpe.from_file(path)
-
-
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Token ids (``ids``, little-endian unsigned 32-bit) and match starts of every whole text.
 
@@ -199,7 +187,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = vocabulary(ranks_file)
+        bpe = worker_state(ByteBpe.from_file, ranks_file)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at : at + 500]
@@ -214,7 +202,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(vocabulary(ranks_file).decode)
+        return ids.map(worker_state(ByteBpe.from_file, ranks_file).decode)
 
     return encoded.withColumn("decoded", decoded("ids"))
 

@@ -12,7 +12,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,11 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessioncast.llm.memory import Recent, worker_state
 from sessioncast.sources.tables import job_dir
 
 #: White space as tokenizers see it; str.split() also splits at the separators U+001C to U+001F.
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-REMEMBERED_WORDS = 1_000_000
 #: Stands between words that are tokenised together; it has an id of its own.
 MARK = "\x01"
 CLOSING = tuple(".,;:!?")
@@ -39,7 +38,7 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         (self.mark_id,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = Recent(lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Ab,", "ab", ",")}
         self.folds = ids["Ab,"] == ids["ab"] + ids[","]
 
@@ -49,48 +48,42 @@ class WordTokens:
         whole = {}
         if self.folds:
             for word in words:
-                if word not in self.known and word.isascii() and MARK not in word:
+                if not self.knows(word) and word.isascii() and MARK not in word:
                     end = -1 if word[-1:] in CLOSING and word[-2:-1].isalpha() else len(word)
                     if (core := word[:end].lower()) != word:
                         whole[word] = core, word[end:]
             words = words.difference(whole).union(*whole.values())
         self._learn(words)
-        self.known.update({word: self.known[core] + self.known[end] for word, (core, end) in whole.items()})
+        for word, (core, end) in whole.items():
+            self.known.put(word, self.known[core] + self.known[end])
+
+    def knows(self, word: str) -> bool:
+        return word in self.known or word in self.known.older
 
     def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = list(words)
-        for word in [word for word in new if MARK in word]:
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        new = [word for word in new if MARK not in word]
+        new = [word for word in words if MARK not in word and not self.knows(word)]
         for at in range(0, len(new), 10_000):  # one long text costs far less than many short ones
             part = new[at : at + 10_000]
             ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join([*part, ""])], add_special_tokens=False)[0].ids, "<u4")
             ends, data = np.flatnonzero(ids == self.mark_id) * 4, ids.tobytes()
             starts = [0, *(ends[:-1] + 4).tolist()]
-            self.known.update({word: data[i:j] for word, i, j in zip(part, starts, ends.tolist(), strict=True)})
+            for word, i, j in zip(part, starts, ends.tolist(), strict=True):
+                self.known.put(word, data[i:j])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), 200):
             split = [WHITE_SPACE.split(t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts[at : at + 200]]
-            self.learn(set().union(*split) | {""})
+            self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(1)
-def word_tokens(tokenizer_file: str) -> WordTokens:
-    return WordTokens(tokenizer_file)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, with_ids: bool) -> DataFrame:
     """One row per piece; ``task`` and ``nth`` number the pieces of equal length."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, task = word_tokens(tokenizer_file), TaskContext.get().partitionId()
+        tokens, task = worker_state(WordTokens, tokenizer_file), TaskContext.get().partitionId()
         closing, seen = np.array([end_id], "<u4").tobytes(), np.zeros(length + 1, np.int64)
         for batch in batches:
             rows = []

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,32 +20,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.llm.components import connected_components
+from sessioncast.llm.memory import Recent, worker_state
 from sessioncast.sources.tables import checkpointed, job_dir
 
 WORDS = 5
 PERCENT = 75
 PORTION = 1_000_000  # shingles that a task packs at a time
-REMEMBERED_WORDS = 1_000_000
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-        return value
-
-
-@cache
-def word_hashes() -> WordHashes:
-    return WordHashes()
+def word_hash(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
 
 
 def shingles(text: str) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of five words; fewer words are one run. Words are
     separated by ASCII white space, and A to Z count as lower case."""
     words = text.encode("utf-8", "surrogatepass").lower().split()
-    values = np.fromiter(map(word_hashes().__getitem__, words), np.int64, len(words)).view(np.uint64)
+    values = np.fromiter(map(worker_state(Recent, word_hash).__getitem__, words), np.int64, len(words)).view(np.uint64)
     if not len(values):
         return values
     n = min(WORDS, len(values))
