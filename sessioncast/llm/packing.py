@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,12 @@ WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: Stands between words that are tokenised together; it has an id of its own.
 MARK = "\x01"
 CLOSING = tuple(".,;:!?")
+#: Lower-case Latin letters, which normalisation leaves as they are.
+PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+#: Byte-level vocabularies write these bytes as the characters from U+0100 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+LATIN = re.compile("[!-~\xc0-\xff]+")
+BYTE_CHARACTERS = {byte: chr(256 + i) for i, byte in enumerate(UNPRINTABLE)}
 
 
 class WordTokens:
@@ -41,6 +48,11 @@ class WordTokens:
         self.known = Recent(lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
         ids = {text: self.tokenizer.encode(text, add_special_tokens=False).ids for text in ("Ab,", "ab", ",")}
         self.folds = ids["Ab,"] == ids["ab"] + ids[","]
+        self.direct = all(self.plain(word) == self.known[word] for word in ("word", "stra\xdfe", "d\xe9j\xe0"))
+
+    def plain(self, word: str) -> bytes:
+        """The ids of a word of plain letters, straight from the vocabulary's merges."""
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Remembers the ids of words. If the tokenizer drops case and splits off punctuation, "Word,"
@@ -48,7 +60,7 @@ class WordTokens:
         whole = {}
         if self.folds:
             for word in words:
-                if not self.knows(word) and word.isascii() and MARK not in word:
+                if not self.knows(word) and LATIN.fullmatch(word):
                     end = -1 if word[-1:] in CLOSING and word[-2:-1].isalpha() else len(word)
                     if (core := word[:end].lower()) != word:
                         whole[word] = core, word[end:]
@@ -61,7 +73,13 @@ class WordTokens:
         return word in self.known or word in self.known.older
 
     def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if MARK not in word and not self.knows(word)]
+        new = []
+        for word in words:
+            if not self.knows(word) and MARK not in word:
+                if self.direct and PLAIN.fullmatch(word):
+                    self.known.put(word, self.plain(word))
+                else:
+                    new.append(word)
         for at in range(0, len(new), 10_000):  # one long text costs far less than many short ones
             part = new[at : at + 10_000]
             ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join([*part, ""])], add_special_tokens=False)[0].ids, "<u4")

@@ -6,7 +6,8 @@ pairs of shingles for small sets, single shingles (inverted lists) for large one
 boundary where the lists become cheaper than the pairs. Links are verified on the whole sets.
 
 Large groups of near copies would fill the lists with pairs. So each set is first compared with the
-smallest id among those that it shares most keys with; only sets that are still apart meet in full.
+set under its keys that has most in common with all others, as an original has with its copies. Only
+sets that are still apart then meet in full.
 """
 
 from __future__ import annotations
@@ -132,11 +133,18 @@ def prefix_length(n: Column, share: int = 1) -> Column:
 
 
 def keyed(sets: DataFrame) -> DataFrame:
-    """Keys under which similar sets meet: id, n, key, and whether it is a list of single shingles."""
+    """Keys under which similar sets meet, and whether each is a list of single shingles.
+
+    ``shared`` counts a set's shingles that another set has, and ``common`` is how many sets have one on
+    average: the text that near copies were made from has the most in common with them.
+    """
     members = sets.select("id", "n", F.explode("hashes").alias("hash"))
     frequency = members.groupBy("hash").agg(F.count("*").alias("sets"))
-    ranked = members.join(frequency, "hash").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("ranked"))
-    ranked = checkpointed(ranked.select("id", "n", F.slice("ranked", 1, prefix_length(F.col("n"), 2)).alias("rare")))
+    ranked = members.join(frequency, "hash").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("ranked"), F.count_if(F.col("sets") > 1).alias("shared"), F.avg("sets").alias("common")
+    )
+    ranked = ranked.where(F.col("shared") * 100 >= F.col("n") * PERCENT)
+    ranked = checkpointed(ranked.select("id", "n", "shared", "common", F.slice("ranked", 1, prefix_length(F.col("n"), 2)).alias("rare")))
     # The cost of pairs of shingles, and of scanning the lists of single ones, by doubling size.
     length = F.size("rare")
     costs = ranked.groupBy(F.floor(F.log2("n")).alias("band")).agg(
@@ -146,11 +154,18 @@ def keyed(sets: DataFrame) -> DataFrame:
     hashes = F.filter(F.col("rare"), lambda x: x["sets"] > 1)["hash"]
     pairs = F.flatten(F.transform(hashes, lambda x, i: F.transform(F.slice(hashes, i + 2, length), lambda y: F.xxhash64(x, y))))
     single = F.filter(F.slice("rare", 1, prefix_length(F.col("n"))), lambda x: x["sets"] > 1)["hash"]
-    light = ranked.where(F.col("n") < boundary).select("id", "n", F.explode(pairs).alias("key"), F.lit(False).alias("listed"))
-    heavy = ranked.where(F.col("n") * 100 >= boundary * PERCENT).select("id", "n", F.explode(single).alias("key"), F.lit(True).alias("listed"))
+    about = ("id", "n", "shared", "common")
+    light = ranked.where(F.col("n") < boundary).select(*about, F.explode(pairs).alias("key"), F.lit(False).alias("listed"))
+    heavy = ranked.where(F.col("n") * 100 >= boundary * PERCENT).select(*about, F.explode(single).alias("key"), F.lit(True).alias("listed"))
     return light.union(heavy).withColumn("heavy", F.col("n") >= boundary)
 
 
+def possible(a: str, b: str) -> Column:
+    """Whether sets of these sizes, with so many shingles that any other set has, can be similar."""
+    both = F.least(f"shared_{a}", f"shared_{b}")
+    return both * 100 >= (F.col(f"n_{a}") + F.col(f"n_{b}") - both) * PERCENT
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose whole sets are similar."""
     a, b = (sets.select(F.col("id").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "ab")
@@ -158,21 +173,39 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * PERCENT).select("a", "b")
 
 
+def hub_pairs(keys: DataFrame, by: list[str]) -> DataFrame:
+    """For each value of ``by``, the two best pairs (a, b) of a set and the most common set under one of its keys."""
+    fields = ("id", "n", "shared", "common", "group")
+    hubs = keys.groupBy("listed", "key").agg(F.max(F.struct("common", "id", "n", "shared", "group")).alias("hub"))
+    hubs = hubs.select("listed", "key", *(F.col(f"hub.{c}").alias(f"{c}_y") for c in fields))
+    own = keys.select("listed", "key", *(F.col(c).alias(f"{c}_x") for c in fields))
+    near = own.join(hubs, ["listed", "key"]).where((F.col("group_x") != F.col("group_y")) & possible("x", "y"))
+    pair = F.struct(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
+    counted = near.groupBy(pair.alias("pair"), "group_x", "group_y").agg(F.count("*").alias("keys"), F.first(F.col("common_x") + F.col("common_y")).alias("common"))
+    best = F.array(*(F.max_by("pair", F.struct(value, "pair")) for value in ("common", "keys")))
+    return counted.groupBy(*by).agg(F.array_distinct(best).alias("best")).select(F.explode("best").alias("pair")).select("pair.*").distinct()
+
+
+def still_apart(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """Those keys under which sets of different groups meet, with the ``group`` of each set."""
+    labelled = checkpointed(keys.join(connected_components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
+    apart = labelled.groupBy("listed", "key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("listed", "key")
+    return labelled.join(apart, ["listed", "key"])
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """``id`` and ``component`` of all sets (id, n, hashes) that are similar to another one."""
     keys = checkpointed(keyed(sets))
-    hubs = keys.groupBy("listed", "key").agg(F.min("id").alias("b"))
-    near = keys.join(hubs, ["listed", "key"]).where("id <> b").groupBy(F.col("id").alias("a"), "b").count()
-    best = near.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
-    links = checkpointed(verified(best, sets))
-    groups = connected_components(links)
-    labelled = keys.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    apart = labelled.groupBy("listed", "key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("listed", "key")
-    apart = checkpointed(labelled.join(apart, ["listed", "key"]).select("listed", "key", "id", "n", "heavy", "group"))
-    x, y = (apart.select("listed", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "heavy", "group"))) for side in "xy")
+    # Of the hubs it can be similar to, each set is compared with the most common one and with the one it
+    # shares most keys with. Then one such pair is tried for every two groups that still meet.
+    links = checkpointed(verified(hub_pairs(keys.withColumn("group", F.col("id")), ["group_x"]), sets))
+    apart = still_apart(keys, links)
+    links = checkpointed(links.union(verified(hub_pairs(apart, ["group_x", "group_y"]), sets)))
+    apart = checkpointed(still_apart(keys, links))
+    x, y = (apart.select("listed", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "shared", "heavy", "group"))) for side in "xy")
     rest = x.join(y, ["listed", "key"]).where(
         (F.col("id_x") < F.col("id_y")) & (F.col("group_x") != F.col("group_y")) & (~F.col("listed") | F.col("heavy_x") | F.col("heavy_y"))
-        & (F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * PERCENT)
+        & possible("x", "y")
     )
     further = verified(rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct(), sets)
     return connected_components(links.union(further))
