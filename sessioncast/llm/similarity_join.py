@@ -150,7 +150,7 @@ def keyed(sets: DataFrame) -> DataFrame:
     costs = ranked.groupBy(F.floor(F.log2("n")).alias("band")).agg(
         F.sum(length * (length - 1) / 2).alias("pairs"), F.sum(F.aggregate("rare", F.lit(0.0), lambda total, x: total + x["sets"])).alias("lists")
     ).orderBy("band").collect()
-    boundary = 2 ** next((row["band"] for row in costs if row["pairs"] > row["lists"]), 63)
+    boundary = 2 ** next((row["band"] for row in costs if row["pairs"] > row["lists"]), 40)
     hashes = F.filter(F.col("rare"), lambda x: x["sets"] > 1)["hash"]
     pairs = F.flatten(F.transform(hashes, lambda x, i: F.transform(F.slice(hashes, i + 2, length), lambda y: F.xxhash64(x, y))))
     single = F.filter(F.slice("rare", 1, prefix_length(F.col("n"))), lambda x: x["sets"] > 1)["hash"]
