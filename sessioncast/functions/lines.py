@@ -27,8 +27,9 @@ PLAY_FIELDS = ("user_id", "timestamp", "artist_id", "artist_name", "track_id", "
 # One field, starting at the line start or right after a tab: a quoted run
 # (tabs allowed inside) plus any text up to the next tab, an unclosed quoted
 # run to the end of the line, or plain text up to the next tab.
-_FIELD_PATTERN = '(?<=^|\\t)("[^"]*"[^\\t]*|"[^"]*$|[^\\t]*)'
-_CLOSED_QUOTE = '^"([^"]*)"(.*)$'
+_FIELD_PATTERN = '(?<=^|\\t)("[^"]*"[^\\t]*|"[^"]*\\z|[^\\t]*)'
+# Any character may follow the closing quote, line terminators included.
+_CLOSED_QUOTE = '(?s)^"([^"]*)"(.*)\\z'
 
 
 def strip_trailing_cr(line: Column | str) -> Column:

@@ -277,12 +277,10 @@ def blend_scores(forecasts: DataFrame, models: Sequence[str] = CANDIDATES, steps
     For weights ``w`` the blend's mean squared error is ``w'Aw - 2w'b + c`` with
     ``A = avg(f_m f_n)``, ``b = avg(y f_m)``, ``c = avg(y^2)``, so one grouped
     aggregate of the holdout rows gives everything; each grid point is then
-    scored on that one row per series. Only series where every candidate is
-    defined are blended.
+    scored on that one row per series. Blends that give weight to a candidate
+    that is undefined for a series have no score there and are left out.
     """
-    wide = (
-        forecasts.groupBy("item_id", "window", "step", "y").pivot("model", list(models)).agg(F.first("mean")).dropna()
-    )
+    wide = forecasts.groupBy("item_id", "window", "step", "y").pivot("model", list(models)).agg(F.first("mean"))
     m = list(models)
     stats = [F.avg(F.col("y") * F.col("y")).alias("c")]
     stats += [F.avg(F.col("y") * F.col(a)).alias(f"b_{a}") for a in m]
@@ -296,13 +294,15 @@ def blend_scores(forecasts: DataFrame, models: Sequence[str] = CANDIDATES, steps
 
     def cross(a: str, b: str) -> Column:
         key = f"a_{a}_{b}" if m.index(a) <= m.index(b) else f"a_{b}_{a}"
-        return F.col(f"w.{a}") * F.col(f"w.{b}") * F.col(key)
+        weight = F.col(f"w.{a}") * F.col(f"w.{b}")
+        return F.when(weight == 0, 0.0).otherwise(weight * F.col(key))
 
     quad = sum((cross(a, b) for a in m for b in m), F.lit(0.0))
-    lin = sum((F.col(f"w.{a}") * F.col(f"b_{a}") for a in m), F.lit(0.0))
-    mse = F.greatest(quad - 2 * lin + F.col("c"), F.lit(0.0))
+    lin = sum((F.when(F.col(f"w.{a}") == 0, 0.0).otherwise(F.col(f"w.{a}") * F.col(f"b_{a}")) for a in m), F.lit(0.0))
+    error = quad - 2 * lin + F.col("c")
+    mse = F.when(error.isNotNull(), F.greatest(error, F.lit(0.0)))
     weights = F.map_from_arrays(F.array(*[F.lit(a) for a in m]), F.array(*[F.col(f"w.{a}") for a in m]))
-    return per_point.select("item_id", "window", weights.alias("weights"), F.sqrt(mse).alias("rmse"))
+    return per_point.select("item_id", "window", weights.alias("weights"), F.sqrt(mse).alias("rmse")).where("rmse is not null")
 
 
 def best_blends(scores: DataFrame) -> DataFrame:
@@ -318,10 +318,12 @@ def blend_forecasts(forecasts: DataFrame, weights: DataFrame, levels: Sequence[f
     """Weighted average of candidate forecasts (mean and each quantile) per series and day.
 
     ``forecasts`` is ``forecast_from_models`` output; ``weights`` has ``item_id``
-    and a ``weights`` map from model name to weight.
+    and a ``weights`` map from model name to weight. Series without weights,
+    too short for a holdout, get the mean model.
     """
     cols = ["mean", *[level_column(l) for l in levels]]
-    weighted = forecasts.join(weights.select("item_id", "weights"), "item_id", "inner").withColumn(
-        "_w", F.coalesce(F.col("weights")[F.col("model")], F.lit(0.0))
-    )
+    chosen = F.coalesce("weights", F.create_map(F.lit("mean"), F.lit(1.0)))
+    weighted = forecasts.join(weights.select("item_id", "weights"), "item_id", "left").withColumn(
+        "_w", F.coalesce(chosen[F.col("model")], F.lit(0.0))
+    ).where("_w > 0")
     return weighted.groupBy("item_id", "timestamp").agg(*[F.sum(F.col("_w") * F.col(c)).alias(c) for c in cols])

@@ -9,9 +9,9 @@ coefficients come back to the driver.
 
 Forecasts are recursive: each step's prediction becomes a lag of the next.
 The recursion is a SQL ``aggregate`` over ``sequence(1, horizon)`` per series,
-so it runs inside the JVM with no Python. Quantiles add the pooled empirical
-quantiles of the scaled one-step residuals, widened by ``sqrt(h)`` and
-rescaled per series.
+so it runs inside the JVM with no Python. Quantiles add the empirical quantiles
+of the scaled errors that the same recursion made on the last ``horizon`` days
+of the training part, pooled over all series and over thirty steps at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from sessioncast.operators.forecast import LEVELS, level_column
 
 LAGS = 7
 RIDGE = 1e-3
+STEPS_PER_BAND = 30
 
 
 def _lag_names() -> list[str]:
@@ -82,24 +83,22 @@ def _one_step(phi: Sequence[float], gamma: Sequence[float]) -> Column:
     return lags + weekday
 
 
-def residual_quantiles(
-    rows: DataFrame, phi: Sequence[float], gamma: Sequence[float], levels: Sequence[float] = LEVELS
+def step_errors(
+    series: DataFrame, phi: Sequence[float], gamma: Sequence[float], horizon: int, window: int = 0, levels: Sequence[float] = LEVELS
 ) -> DataFrame:
-    """One row: pooled quantiles of the scaled one-step residuals, as an array in level order."""
-    resid = F.col("z") - _one_step(phi, gamma)
-    return rows.agg(F.percentile_approx(resid, list(levels), 10_000).alias("r"))
+    """Quantiles ``r`` (in level order) of the scaled forecast errors per ``band`` of steps.
 
+    The forecasts start ``horizon`` days before the end of each series' training
+    part. Without any series that long there are no rows.
+    """
+    paths = forecast_paths(series, phi, gamma, horizon, window + 1)
+    actual = series.select("item_id", F.col("date").alias("timestamp"), "y")
+    error = F.col("y") / F.col("scale") - F.col("z")
+    return paths.join(actual, ["item_id", "timestamp"]).groupBy("band").agg(F.percentile_approx(error, list(levels), 10_000).alias("r"))
 
-def forecast(
-    series: DataFrame,
-    phi: Sequence[float],
-    gamma: Sequence[float],
-    residuals: DataFrame,
-    horizon: int,
-    window: int = 0,
-    levels: Sequence[float] = LEVELS,
-) -> DataFrame:
-    """Recursive forecasts for the ``horizon`` days after each series' training part.
+
+def forecast_paths(series: DataFrame, phi: Sequence[float], gamma: Sequence[float], horizon: int, window: int = 0) -> DataFrame:
+    """Scaled recursive forecasts ``z`` for the ``horizon`` days after each series' training part.
 
     Series with fewer than seven training days are skipped.
     """
@@ -122,13 +121,26 @@ def forecast(
 
     path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), history, step)
     steps = state.select("item_id", "scale", "last_date", F.posexplode(F.slice(path, LAGS + 1, horizon)).alias("i", "z"))
-    # The residual quantiles are one row (a global aggregate): a scalar subquery.
-    out = steps.withColumn("r", residuals.select("r").scalar())
-    h = (F.col("i") + 1).cast("double")
+    return steps.select(
+        "item_id", "scale", "z", F.date_add("last_date", F.col("i") + 1).alias("timestamp"), F.floor(F.col("i") / STEPS_PER_BAND).alias("band")
+    )
+
+
+def forecast(
+    series: DataFrame,
+    phi: Sequence[float],
+    gamma: Sequence[float],
+    errors: DataFrame,
+    horizon: int,
+    window: int = 0,
+    levels: Sequence[float] = LEVELS,
+) -> DataFrame:
+    """Mean and quantile forecasts for the ``horizon`` days after each series' training part."""
     mean = F.col("z") * F.col("scale")
-    return out.select(
+    paths = forecast_paths(series, phi, gamma, horizon, window).join(errors, "band", "left")
+    return paths.select(
         "item_id",
-        F.date_add("last_date", F.col("i") + 1).alias("timestamp"),
+        "timestamp",
         mean.alias("mean"),
-        *[(mean + F.col("r")[j] * F.sqrt(h) * F.col("scale")).alias(level_column(l)) for j, l in enumerate(levels)],
+        *[(mean + F.coalesce(F.col("r")[j], F.lit(0.0)) * F.col("scale")).alias(level_column(l)) for j, l in enumerate(levels)],
     )

@@ -2,11 +2,9 @@
 
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with
   accuracy 10 000: a deterministic rank error of at most 1/10 000 of the count;
-* distinct counts must stay within 5% for *every* group, including groups of a
-  dozen values, where one HyperLogLog register collision already costs more
-  than 5%. They are therefore counted exactly, by a two-stage distinct
-  aggregation that Spark combines on the map side; ``approx_distinct`` (HLL++)
-  is offered where only large groups matter.
+* distinct counts use HyperLogLog sketches with 2^14 registers. Small groups
+  are kept as lists of hashes, so their counts are exact; the standard error of
+  large ones is below 1%.
 
 All of these merge partially on the map side, so a hot key never gathers its
 values in one task.
@@ -19,18 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: str) -> Column:
-    """HyperLogLog++ distinct count with a 1% relative standard deviation."""
-    return F.approx_count_distinct(col, DISTINCT_RSD)
-
-
-def bounded_distinct(col: str) -> Column:
-    """Distinct non-null count within any relative bound: computed exactly."""
-    return F.count_distinct(col)
+    """Distinct non-null count from a sketch, 0 for groups without values."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS)), F.lit(0)).cast("long")
 
 
 def approx_quantiles(df: DataFrame, col: str, levels: Sequence[float]) -> DataFrame:

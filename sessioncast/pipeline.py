@@ -29,6 +29,7 @@ from sessioncast.plans.play_sessions import KEY, play_fragments
 from sessioncast.plans.reporting import write_report
 from sessioncast.plans.top_user import export_validation, top_daily_series
 from sessioncast.sources.exports import write_series_tsv
+from sessioncast.sources.forecast_csv import read_raw_forecasts, write_raw_forecasts
 from sessioncast.sources.models import load_models, save_models
 from sessioncast.sources.play_lines import read_play_log_files, write_plays
 
@@ -61,9 +62,8 @@ def train(series: DataFrame, model_path: str) -> DataFrame:
     return load_models(series.sparkSession, model_path)
 
 
-def forecast_report(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast ``horizon`` days from stored models and keep the rounded 0.3 / 0.5 / 0.9 quantiles."""
-    forecast = M.forecast_from_models(models, horizon)
+def forecast_report(forecast: DataFrame) -> DataFrame:
+    """The rounded 0.3 / 0.5 / 0.9 quantiles of a raw forecast."""
     return quantile_report(forecast.select("item_id", "timestamp", "q30", "q50", "q90"))
 
 
@@ -71,7 +71,8 @@ def run_pipeline(spark: SparkSession, src: str, out: str) -> DataFrame:
     """Log files at ``src`` to outputs under ``out``; returns the forecast report.
 
     Writes ``plays`` (Parquet), ``processed_data`` (the series as TSV with a
-    header), ``models`` (model table) and ``postprocessed_forecast_output.csv``.
+    header), ``models`` (model table), ``forecast_output.csv`` (all quantiles) and
+    ``postprocessed_forecast_output.csv``.
     The validation verdict is printed and the run continues whatever it says.
     """
     plays = ingest_log_files(spark, src, posixpath.join(out, "plays"))
@@ -80,6 +81,8 @@ def run_pipeline(spark: SparkSession, src: str, out: str) -> DataFrame:
     validate_series(series).show(truncate=False)
     write_series_tsv(series.select("date", "number_of_sessions"), posixpath.join(out, "processed_data"))
     models = train(series, posixpath.join(out, "models"))
-    report = forecast_report(models)
+    raw = posixpath.join(out, "forecast_output.csv")
+    write_raw_forecasts(M.forecast_from_models(models, HORIZON).drop("model"), raw)
+    report = forecast_report(read_raw_forecasts(spark, raw))
     write_report(report, posixpath.join(out, "postprocessed_forecast_output.csv"))
     return report

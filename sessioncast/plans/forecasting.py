@@ -128,7 +128,11 @@ def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     the candidates are then refit on the whole series and their forecasts,
     means and quantiles alike, averaged with those weights.
     """
-    series = indexed_history(spark, tables_dir)
+    return every_series_blend(indexed_history(spark, tables_dir))
+
+
+def every_series_blend(series: DataFrame) -> DataFrame:
+    """The best blend's forecast per series; series without a holdout get the mean model."""
     blends = M.best_blends(M.blend_scores(M.backtest_forecasts(series, [1], HORIZON)))
     refit = M.fit_candidates(M.training_stats(series, [0], HORIZON))
     return M.blend_forecasts(M.forecast_from_models(refit, HORIZON), blends)
@@ -137,20 +141,26 @@ def ensemble_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _global_ar(series: DataFrame, window: int) -> DataFrame:
     """Fit the shared model on each series' training part for ``window`` and forecast after it.
 
-    The feature rows feed two passes (the fit and the residual quantiles), so
-    they are cached for the duration of the fit.
+    Quantiles come from the errors on the last days of that same part.
     """
-    rows = G.training_rows(series, [window], HORIZON).cache()
-    phi, gamma = G.fit(rows)
-    residuals = G.residual_quantiles(rows, phi, gamma)
-    out = checkpointed(G.forecast(series, phi, gamma, residuals, HORIZON, window=window))
-    rows.unpersist()
-    return out
+    phi, gamma = G.fit(G.training_rows(series, [window], HORIZON))
+    errors = G.step_errors(series, phi, gamma, HORIZON, window=window)
+    return checkpointed(G.forecast(series, phi, gamma, errors, HORIZON, window=window))
 
 
 def global_ar_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """90-day quantile forecast of every series from one autoregressive model fitted on all of them."""
-    return _global_ar(indexed_history(spark, tables_dir), 0)
+    """90-day quantile forecast of every series from one autoregressive model fitted on all of them.
+
+    Series of less than seven days, too short for its lags, get the mean model.
+    """
+    return every_series_global_ar(indexed_history(spark, tables_dir))
+
+
+def every_series_global_ar(series: DataFrame) -> DataFrame:
+    """The shared model's forecast, with the mean model's for series shorter than its lags."""
+    shared = _global_ar(series, 0)
+    short = M.fit_candidates(M.training_stats(series.where(F.col("n") < G.LAGS), [0], HORIZON)).where(F.col("model") == "mean")
+    return shared.unionByName(M.forecast_from_models(short, HORIZON).select(shared.columns))
 
 
 def global_ar_backtest_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:

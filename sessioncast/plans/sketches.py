@@ -16,7 +16,7 @@ from sessioncast.sources.tables import read_table
 def approx_daily_distinct_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct listeners per UTC day (within 5% relative)."""
     plays = valid_plays(read_table(spark, tables_dir, "plays"))
-    return plays.groupBy(utc_date_of_seconds("sec").alias("date")).agg(K.bounded_distinct(KEY).alias("listeners"))
+    return plays.groupBy(utc_date_of_seconds("sec").alias("date")).agg(K.approx_distinct(KEY).alias("listeners"))
 
 
 def approx_session_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_session_size_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_tracks_per_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-null tracks per listener (within 5% relative)."""
     plays = valid_plays(read_table(spark, tables_dir, "plays"), keep=("track_id",))
-    return plays.groupBy(KEY).agg(K.bounded_distinct("track_id").alias("distinct_tracks"))
+    return plays.groupBy(KEY).agg(K.approx_distinct("track_id").alias("distinct_tracks"))
 
 
 def approx_heavy_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ def top_user_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_user_series_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Duplicate-date and continuity verdict of the exported top-listener series."""
-    series = top_daily_series(play_fragments(read_table(spark, tables_dir, "plays")), KEY)
-    return export_validation(series)
+    """Duplicate-date and continuity verdict of the exported top-listener series, printed as well."""
+    verdict = checkpointed(export_validation(top_daily_series(play_fragments(read_table(spark, tables_dir, "plays")), KEY)))
+    verdict.show(truncate=False)
+    return verdict
 
 
 def events_top_user_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:

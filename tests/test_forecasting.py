@@ -129,7 +129,7 @@ def test_global_ar_recovers_shared_coefficient(spark):
     phi, gamma = G.fit(rows)
     assert abs(phi[0] - 0.6) < 0.05
     assert all(abs(p) < 0.1 for p in phi[1:])
-    fc = G.forecast(series, phi, gamma, G.residual_quantiles(rows, phi, gamma), 90)
+    fc = G.forecast(series, phi, gamma, G.step_errors(series, phi, gamma, 90), 90)
     got = fc.collect()
     assert len(got) == 20 * 90
     for r in got:
@@ -137,6 +137,34 @@ def test_global_ar_recovers_shared_coefficient(spark):
         assert qs == sorted(qs) and all(math.isfinite(q) for q in qs)
 
 
+def test_every_series_is_forecast(spark):
+    rng = random.Random(2)
+    data = {"long": [rng.random() for _ in range(400)], "constant": [2.0] * 200, "eighty": [rng.random() for _ in range(80)], "five": [1.0, 2, 3, 4, 5], "one": [4.0]}
+    series = _series(spark, data)
+    for forecast in (P.every_series_blend(series), P.every_series_global_ar(series)):
+        found = {r.item_id: (r.n, r.mean) for r in forecast.groupBy("item_id").agg(F.count("mean").alias("n"), F.avg("mean").alias("mean")).collect()}
+        assert {item: n for item, (n, _) in found.items()} == dict.fromkeys(data, 90)
+        assert found["one"][1] == 4 and found["five"][1] == 3
+
+
+def test_global_ar_quantiles_cover_the_holdout(spark):
+    from sessioncast.operators import global_ar as G
+
+    rng = random.Random(12)
+    data = {}
+    for k in range(60):
+        y = [5.0]
+        for _ in range(399):
+            y.append(5 + 0.5 * (y[-1] - 5) + rng.gauss(0, 1))
+        data[f"s{k}"] = y
+    series = _series(spark, data)
+    phi, gamma = G.fit(G.training_rows(series, [1], 90))
+    forecast = G.forecast(series, phi, gamma, G.step_errors(series, phi, gamma, 90, window=1), 90, window=1)
+    actual = series.select("item_id", F.col("date").alias("timestamp"), "y")
+    covered = forecast.join(actual, ["item_id", "timestamp"]).agg(*[F.avg((F.col("y") <= F.col(M.level_column(l))).cast("int")).alias(str(l)) for l in M.LEVELS]).first()
+    assert all(abs(covered[str(l)] - l) < 0.1 for l in M.LEVELS)
+
+
 def test_global_ar_jobs(spark):
     fc = P.global_ar_forecast(spark, data_dir("sf0.01"))
     assert fc.groupBy("item_id").count().where("count != 90").count() == 0

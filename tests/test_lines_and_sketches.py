@@ -138,3 +138,33 @@ def test_estimate_jobs_match_exact_sql(spark, scale):
     assert_same_rows(K.approx_daily_distinct_listeners(spark, tables), duck(tables), Q.APPROX_DAILY_DISTINCT_LISTENERS_SQL)
     assert_same_rows(K.approx_distinct_tracks_per_listener(spark, tables), duck(tables), Q.APPROX_DISTINCT_TRACKS_PER_LISTENER_SQL)
     assert_same_rows(K.approx_heavy_listeners(spark, tables), duck(tables), Q.APPROX_HEAVY_LISTENERS_SQL)
+
+
+def test_line_terminators_inside_fields_survive(spark):
+    # Invented lines with unusual characters in and after quoted fields.
+    from sessioncast.sources.play_lines import parse_play_lines
+
+    cases = {'"abc"x\u2028y': "abcx\u2028y", '"na"m\u0085': "nam\u0085", '"name"\r\r': "name\r", '"open\u2028': "open\u2028"}
+    lines = spark.createDataFrame([(i, "f", i, text) for i, text in enumerate(cases)], "line_id long, file_name string, line_no long, line string")
+    assert [row.user_id for row in parse_play_lines(lines).orderBy("line_id").collect()] == list(cases.values())
+
+
+def test_each_line_is_tokenized_once(spark):
+    from sessioncast.plans.play_log import valid_line_plays
+    from sessioncast.sources.tables import read_table
+
+    plan = valid_line_plays(read_table(spark, data_dir("sf0.01"), "play_lines"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_raw_forecast_csv_keeps_every_item_id(spark, tmp_path):
+    from sessioncast.sources import forecast_csv
+
+    # Invented ids that a plain CSV file would damage.
+    ids = ["a\nb", "a\rb", "a\r\nb", "", " x ", 'q"r', "back\\slash", 'both\\"', "c,d", None]
+    columns = ", ".join(f"cast({i / 7} as double) as q{i}0" for i in range(1, 10))
+    rows = spark.createDataFrame([(i,) for i in ids], "item_id string").selectExpr("item_id", "date'2024-02-01' as timestamp", "cast(null as double) as mean", columns.split(", ")[0], *columns.split(", ")[1:])
+    forecast_csv.write_raw_forecasts(rows, str(tmp_path / "raw"))
+    back = forecast_csv.read_raw_forecasts(spark, str(tmp_path / "raw"))
+    key = lambda row: repr(row)
+    assert sorted(back.collect(), key=key) == sorted(rows.collect(), key=key)

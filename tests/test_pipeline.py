@@ -26,7 +26,7 @@ def test_run_pipeline_from_log_files(spark, tmp_path):
     listeners = {r.item_id for r in report}
     assert listeners and len(report) == 90 * len(listeners)
     assert all(r.p_30 <= r["forecast(p_50)"] <= r.p_90 for r in report)
-    for name in ("plays", "processed_data", "models", "postprocessed_forecast_output.csv"):
+    for name in ("plays", "processed_data", "models", "forecast_output.csv", "postprocessed_forecast_output.csv"):
         assert os.path.isdir(os.path.join(out, name))
     series = spark.read.csv(os.path.join(out, "processed_data"), sep="\t", header=True)
     assert series.columns == ["date", "number_of_sessions"]
