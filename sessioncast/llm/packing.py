@@ -103,19 +103,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, task = worker_state(WordTokens, tokenizer_file), TaskContext.get().partitionId()
         closing, seen = np.array([end_id], "<u4").tobytes(), np.zeros(length + 1, np.int64)
-        for batch in batches:
+        for part in (batch[at : at + 500] for batch in batches for at in range(0, len(batch), 500)):
             rows = []
-            for doc_id, data in zip(batch["doc_id"], tokens.encode(batch["text"].tolist()), strict=True):
+            for doc_id, data in zip(part["doc_id"], tokens.encode(part["text"].tolist()), strict=True):
                 data += closing
                 for piece, start in enumerate(range(0, len(data) // 4, length)):
                     ids = data[start * 4 : (start + length) * 4]
                     n = len(ids) // 4
-                    rows.append((doc_id, piece, start, n, zlib.crc32(ids), task, seen[n], *([np.frombuffer(ids, "<u4").astype(np.int32)] if with_ids else [])))
+                    rows.append((doc_id, piece, start, n, zlib.crc32(ids), task, seen[n], *([ids] if with_ids else [])))
                     seen[n] += 1
             out = pd.DataFrame(rows, columns=names)
             yield out.astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids binary" * with_ids
     names = [column.split()[0] for column in schema.split(", ")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(cut, schema)
@@ -181,7 +181,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
     """Every document's pieces with their places: ``sequence_id`` and ``offset``, gapless from 0.
 
     Null and empty texts hold only ``end_id``. A null doc_id stays null, and repeated rows are packed
-    as often as they occur. Other columns are ignored. ``with_ids`` adds the token ids.
+    as often as they occur. Other columns are ignored. ``with_ids`` adds the token
+    ids as little-endian unsigned 32-bit integers.
     """
     spark = docs.sparkSession
     table = job_dir(spark, "packing", fresh=True)

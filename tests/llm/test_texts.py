@@ -115,7 +115,7 @@ def test_packing_is_gapless_and_keeps_every_id(spark, texts):
     found = packing.pack_documents(spark.createDataFrame(texts, DOCUMENTS), path, length=64, with_ids=True).toPandas()
     for doc_id, text, *_ in texts:
         pieces = found[found["doc_id"] == doc_id].sort_values("piece")
-        assert np.concatenate([*pieces["ids"]]).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        assert np.frombuffer(b"".join(pieces["ids"]), "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == (sequence["length"].cumsum() - sequence["length"]).tolist()
         assert sequence["length"].sum() <= 64
