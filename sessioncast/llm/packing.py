@@ -25,14 +25,16 @@ from sessioncast.sources.tables import job_dir
 
 #: White space as tokenizers see it; str.split() also splits at the separators U+001C to U+001F.
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Stands between words that are tokenised together; it has an id of its own.
 MARK = "\x01"
-CLOSING = tuple(".,;:!?")
 #: Lower-case Latin letters, which normalisation leaves as they are.
 PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
 #: Byte-level vocabularies write these bytes as the characters from U+0100 on.
 UNPRINTABLE = [*range(33), *range(127, 161), 173]
-LATIN = re.compile("[!-~\xc0-\xff]+")
+#: Marks that end a word of such letters.
+CLOSING = re.compile(r"[.,;:!?](?=\s|$)(?<=[a-z\xdf-\xf6\xf8-\xff].)")
+BEYOND_LATIN = re.compile("[^\x00-\xff]")
 BYTE_CHARACTERS = {byte: chr(256 + i) for i, byte in enumerate(UNPRINTABLE)}
 
 
@@ -54,32 +56,21 @@ class WordTokens:
         """The ids of a word of plain letters, straight from the vocabulary's merges."""
         return array("I", [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
 
+    def words(self, text: str) -> list[str]:
+        """What to tokenise separately. If the tokenizer drops case and splits off punctuation, "Word," is
+        taken as "word" and ",", which are met far more often."""
+        if self.folds and not BEYOND_LATIN.search(text):
+            text = CLOSING.sub(r" \g<0>", text.lower())
+        return WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
+
     def learn(self, words: set[str]) -> None:
-        """Remembers the ids of words. If the tokenizer drops case and splits off punctuation, "Word,"
-        is put together from "word" and ",", which are met far more often."""
-        whole = {}
-        if self.folds:
-            for word in words:
-                if not self.knows(word) and LATIN.fullmatch(word):
-                    end = -1 if word[-1:] in CLOSING and word[-2:-1].isalpha() else len(word)
-                    if (core := word[:end].lower()) != word:
-                        whole[word] = core, word[end:]
-            words = words.difference(whole).union(*whole.values())
-        self._learn(words)
-        for word, (core, end) in whole.items():
-            self.known.put(word, self.known[core] + self.known[end])
-
-    def knows(self, word: str) -> bool:
-        return word in self.known or word in self.known.older
-
-    def _learn(self, words: set[str]) -> None:
+        """Remembers the ids of words."""
         new = []
-        for word in words:
-            if not self.knows(word) and MARK not in word:
-                if self.direct and PLAIN.fullmatch(word):
-                    self.known.put(word, self.plain(word))
-                else:
-                    new.append(word)
+        for word in words.difference(self.known).difference(self.known.older):
+            if self.direct and PLAIN.fullmatch(word):
+                self.known.put(word, self.plain(word))
+            elif MARK not in word:
+                new.append(word)
         for at in range(0, len(new), 10_000):  # one long text costs far less than many short ones
             part = new[at : at + 10_000]
             ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join([*part, ""])], add_special_tokens=False)[0].ids, "<u4")
@@ -91,7 +82,7 @@ class WordTokens:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), 200):
-            split = [WHITE_SPACE.split(t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts[at : at + 200]]
+            split = [self.words(text) for text in texts[at : at + 200]]
             self.learn(set().union(*split))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
