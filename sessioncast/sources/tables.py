@@ -21,13 +21,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs and stream state.
 
-    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). Only when
-    the session names none is one chosen under the SQL warehouse folder, which a
-    cluster shares as well, and registered as the checkpoint folder.
+    This is the cluster's checkpoint folder (``spark.checkpoint.dir``). A local
+    session that names none gets one under its SQL warehouse folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share.")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     chosen = posixpath.join(warehouse.rstrip("/"), "_sessioncast_checkpoints")
     spark.sparkContext.setCheckpointDir(chosen)

@@ -29,6 +29,7 @@ CASES = [
     (R.raw_forecast_csv_roundtrip, MQ.RAW_FORECAST_CSV_ROUNDTRIP_SQL),
     (O.order_priority_daily_series, MQ.ORDER_PRIORITY_DAILY_SERIES_SQL),
 ]
+from sessioncast.sources.series_table import upsert_daily_counts
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -73,8 +74,8 @@ def test_upsert_is_idempotent(spark):
     fresh = SS.daily_session_counts(play_fragments(spark.read.parquet(tables + "/plays.parquet")), "user_id").select(
         F.col("user_id").alias("series_id"), "date", "number_of_sessions"
     )
-    once = L.upsert_daily_counts(history, fresh, "series_id", "number_of_sessions").cache()
-    twice = L.upsert_daily_counts(once, fresh, "series_id", "number_of_sessions")
+    once = upsert_daily_counts(history, fresh, "series_id", "number_of_sessions").cache()
+    twice = upsert_daily_counts(once, fresh, "series_id", "number_of_sessions")
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     kept = history.join(fresh.select("series_id", "date"), ["series_id", "date"], "left_anti")
     assert kept.exceptAll(once).count() == 0
