@@ -187,9 +187,9 @@ def hub_pairs(keys: DataFrame, by: list[str]) -> DataFrame:
 
 
 def still_apart(keys: DataFrame, links: DataFrame) -> DataFrame:
-    """Those keys under which sets of different groups meet, with the ``group`` of each set."""
+    """Those keys under which sets of different groups meet, with the ``group`` of each set and the key's ``main`` one."""
     labelled = checkpointed(keys.join(connected_components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"))
-    apart = labelled.groupBy("listed", "key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("listed", "key")
+    apart = labelled.groupBy("listed", "key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.mode("group").alias("main")).where("least <> most").select("listed", "key", "main")
     return labelled.join(apart, ["listed", "key"])
 
 
@@ -202,9 +202,10 @@ def link_sets(sets: DataFrame) -> DataFrame:
     apart = still_apart(keys, links)
     links = checkpointed(links.union(verified(hub_pairs(apart, ["group_x", "group_y"]), sets)))
     apart = checkpointed(still_apart(keys, links))
-    x, y = (apart.select("listed", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "shared", "heavy", "group"))) for side in "xy")
-    rest = x.join(y, ["listed", "key"]).where(
-        (F.col("id_x") < F.col("id_y")) & (F.col("group_x") != F.col("group_y")) & (~F.col("listed") | F.col("heavy_x") | F.col("heavy_y"))
+    x, y = (apart.select("listed", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "shared", "heavy", "group", "main"))) for side in "xy")
+    # Of two groups one is not the main group under the key, so members of that one never meet each other.
+    rest = x.join(y.where("group_y <> main_y"), ["listed", "key"]).where(
+        ((F.col("group_x") == F.col("main_x")) | (F.col("id_x") < F.col("id_y"))) & (F.col("group_x") != F.col("group_y")) & (~F.col("listed") | F.col("heavy_x") | F.col("heavy_y"))
         & possible("x", "y")
     )
     further = verified(rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct(), sets)
