@@ -174,6 +174,24 @@ def test_secrets_are_found_and_masked(spark):
     assert credentials.find_secrets(docs.where(F.lit(False))).count() == 0
 
 
+def test_assigned_values_of_any_shape_are_secrets(spark):
+    # Made-up credentials for this test only.
+    rng = random.Random(6)
+    values = {
+        'password = "{}"': "Tr0ub4dor3", "the password: {}, he said": "hunter2", "DB_PASSWORD_PROD='{}' a": "p@ss w0rd!", '{{"api_key": "{}"}}': "QwErTyUiOpAsDfGhJkLz",
+        "secretKey={} a": "x$9-#fé~(k", 'pwd = "{}"': 'a\\"b', "MY_TOKEN_0123456789 = {}": "kd8", "auth: Bearer {}": "zxcvQWER",
+    }
+    rows = [(i, "a line a " + form.format(value), "", "", "") for i, (form, value) in enumerate(values.items())]
+    rows += [(100 + i, f"card {rng.randrange(10**15, 10**16)} of the author: Jane, tokens: 5", "", "", "") for i in range(20)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    found = credentials.find_secrets(docs).cache()
+    secrets = {(row["doc_id"], row["candidate"]) for row in found.collect() if row["is_secret"]}
+    assert secrets >= set(enumerate(values.values())) and all(doc_id < 100 for doc_id, _ in secrets)
+    clean = {row["doc_id"]: row["text"] for row in credentials.redact_secrets(docs, found).collect()}
+    assert clean[0] == 'a line a password = "[SECRET]"' and clean[1] == "a line a the password: [SECRET], he said"
+    assert clean[4] == "a line a secretKey=[SECRET] a" and clean[100] == rows[len(values)][1]
+
+
 def test_word_cache_splits_like_the_tokenizer():
     tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text in ("a\x1cb c\x85d e", "İs ΑΣ ΑΣ, é́ é ́x", "Don't, WORD; straße. À!", "\x01 \x01a b", "<|endoftext|> x"):
