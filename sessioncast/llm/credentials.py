@@ -19,7 +19,12 @@ from sessioncast.sources.tables import job_dir
 CREDENTIAL_NAMES = r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key|auth)(?![a-z]|OR|S)"
 #: Beginnings that issuers give to their keys.
 ISSUERS = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|sk_live_|sk-)"
-ISSUED = rf"^{ISSUERS}[A-Za-z0-9_-]{{12,}}$"
+#: A key file's block as a whole, and a signed or encrypted web token with all its parts.
+BLOCK = r"-----BEGIN [A-Z0-9 ]++-----[^-]*+(?:-[^-]++){0,9}+-----END [A-Z0-9 ]++-----"
+WEB_TOKEN = r"(?<![A-Za-z0-9+/_-])eyJ[A-Za-z0-9_-]{8,}+(?:\.{1,2}[A-Za-z0-9_-]++){1,4}+"
+ISSUED = rf"^(?:{ISSUERS}[A-Za-z0-9_-]{{12,}}$|eyJ[A-Za-z0-9_-]+\.|-----BEGIN [A-Z0-9 ]*PRIVATE KEY)"
+#: Parts of a path that look like words.
+SEGMENT = r"(?<![^/])(?:[A-Za-z][a-z]{2,}|[A-Z]{3,})(?:[_-][A-Za-z0-9]++)*+[0-9]{0,4}+(?![^/])"
 #: Unbroken runs of 16 characters or more that hold a digit or an issuer's beginning, or only capitals.
 RUN = rf"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9]|{ISSUERS})[A-Za-z0-9+/_-]{{16,}}+|[A-Z]{{16,}}+(?![A-Za-z0-9+/_-]))"
 #: A name that contains one of a credential, up to where its value begins.
@@ -32,9 +37,10 @@ VALUE = (
     r"""(?:"(?!")[^"\\\n]*+(?:\\.[^"\\\n]*+){0,50}+"|'(?!')[^'\\\n]*+(?:\\.[^'\\\n]*+){0,50}+'"""
     r"""|["']?[^\s"']\S*?(?=[.,;)\]}>"']{0,3}+(?:\s|$)))"""
 )
-CANDIDATE = f"{LEAD}{VALUE}|{RUN}"
+KEY = f"{BLOCK}|{WEB_TOKEN}|{RUN}"
+CANDIDATE = rf"{LEAD}(?![\"']?-----BEGIN ){VALUE}|{KEY}"
 CONTEXT = 80
-FEATURES = ("length", "changes", "covered", "digits", "capitals", "in_path", "named", "assigned", "quoted")
+FEATURES = ("length", "changes", "covered", "digits", "capitals", "in_path", "named", "assigned", "quoted", "issued")
 
 
 def occurrences(text: Column, pattern: str) -> Column:
@@ -51,7 +57,7 @@ def occurrences(text: Column, pattern: str) -> Column:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """doc_id, start (in characters, from 0), candidate, and the text ``before`` and ``after`` it.
 
-    Candidates are long runs, and all values assigned to a credential's name. A run inside a value is
+    Candidates are long runs, whole key blocks and web tokens, and all values assigned to a credential's name. A run inside a value is
     one of its own only if the value has several words.
     """
     matches = docs.where(F.col("text").rlike(CANDIDATE)).select(F.col("doc_id").cast("long"), F.explode(occurrences(F.col("text"), CANDIDATE)).alias("match"))
@@ -63,7 +69,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     closed = value.rlike("(?s)^([\"']).*\\1$").cast("int")
     matches = matches.withColumns({"_at": F.length(lead) + opened, "_value": F.substring(value, opened + 1, F.length(value) - opened - closed)})
     whole = F.array(F.struct(F.col("_at").alias("at"), F.col("_value").alias("candidate")))
-    runs = F.transform(occurrences(match, RUN), lambda run: F.struct(run["start"].alias("at"), run["found"].alias("candidate")))
+    runs = F.transform(occurrences(match, KEY), lambda run: F.struct(run["start"].alias("at"), run["found"].alias("candidate")))
     runs = F.filter(runs, lambda run: (run["at"] < F.col("_at")) | F.col("_value").rlike(r"\s"))
     found = matches.select("*", F.explode(F.when(F.col("_at") > 0, F.concat(runs, whole)).otherwise(whole)).alias("one")).select("*", "one.*")
     before = F.concat("before", F.left(match, F.col("at")))
@@ -94,10 +100,11 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "covered": share(words, F.lower(text)) if words else F.lit(0.0),
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
-        "in_path": (text.contains("/") | before.rlike(r"[/\\.]$") | F.col("after").rlike(r"^\.[a-z]{2,4}\b")).cast("double"),
+        "in_path": (F.size(F.regexp_extract_all(text, F.lit(SEGMENT), 0)) >= 2).cast("double"),
         "named": before.rlike(CREDENTIAL_NAMES + r"[A-Za-z0-9+/_-]*+\W*(?i:bearer|basic)?\W*$").cast("double"),
         "assigned": before.rlike(r"(?:[=:]|=>)\s*(?:(?i:bearer|basic)\s+)?[\"']?$").cast("double"),
         "quoted": before.rlike("[\"']$").cast("double"),
+        "issued": text.rlike(ISSUED).cast("double"),
     })
 
 
@@ -106,11 +113,22 @@ def label_clear_cases(described: DataFrame) -> DataFrame:
     values assigned to a credential's name, 0 for plain numbers, words and paths, else null. Common words
     after such a name ("password: required") are harmless without quotes and unclear in quotes."""
     value, wordy = (F.col("named") == 1) & (F.col("assigned") == 1), F.col("covered") > 0.6
-    secret = F.col("candidate").rlike(ISSUED) | (value & ~wordy)
-    harmless = (F.col("digits") == 1) | (wordy & ~(value & (F.col("quoted") == 1))) | (F.col("in_path") == 1) | ((F.col("digits") == 0) & ~value)
+    secret = (F.col("issued") == 1) | (value & ~wordy)
+    harmless = (F.col("digits") == 1) | (wordy & ~(value & (F.col("quoted") == 1))) | (F.col("in_path") == 1) | ((F.col("digits") == 0) & ~value) | F.col("candidate").startswith("-----BEGIN")
     return described.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
+def with_bare_keys(described: DataFrame) -> DataFrame:
+    """``described`` with the keys among the labelled secrets once more, as if nothing stood around them.
+
+    From these the forest learns to know a key without a name. Only runs that mix capitals, small letters
+    and digits count: digests and plain identifiers look like the other keys.
+    """
+    mixed = F.col("candidate").rlike(r"^(?=[^a-z]*[a-z])(?=[^A-Z]*[A-Z])(?=[^0-9]*[0-9])[A-Za-z0-9+/_=-]{16,}$")
+    bare = described.where((F.col("label") == 1) & mixed).withColumns(dict.fromkeys(("named", "assigned", "quoted"), F.lit(0.0)))
+    return described.unionByName(bare)
+
+
 def fit_forest(labelled: DataFrame, trees: int = 20, depth: int = 5) -> RandomForestClassificationModel | None:
     """A forest from described findings with ``label`` 0 or 1; none if a label is missing altogether."""
     labelled = labelled.where("label is not null").select(*FEATURES, F.col("label").cast("double"))
@@ -132,7 +150,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     candidates = docs.sparkSession.read.parquet(table)
     dictionary = common_words(candidates)
     described = label_clear_cases(describe(candidates, dictionary))
-    forest = fit_forest(described if labelled is None else describe(labelled, dictionary))
+    forest = fit_forest(with_bare_keys(described) if labelled is None else describe(labelled, dictionary))
     if forest is None:
         scored = described.withColumn("score", F.coalesce("label", F.lit(0.5)))
     else:

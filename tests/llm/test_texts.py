@@ -192,6 +192,37 @@ def test_assigned_values_of_any_shape_are_secrets(spark):
     assert clean[4] == "a line a secretKey=[SECRET] a" and clean[100] == rows[len(values)][1]
 
 
+def test_keys_with_slashes_and_dots_are_recalled(spark):
+    # Made-up keys for this test only.
+    rng = random.Random(7)
+
+    def key(n: int, more: str = "+/") -> str:
+        return "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789" + more, k=n))
+
+    def block(kind: str) -> str:
+        return f"-----BEGIN {kind}-----\n" + "\n".join(key(64) for _ in range(12)) + f"\n-----END {kind}-----"
+
+    kinds = {
+        "named": lambda: ("secret_key = ", key(19) + "/" + key(20)),
+        "unnamed": lambda: ("then he wrote ", key(19) + "/7" + key(19)),
+        "web token": lambda: ("Authorization: Bearer ", f"eyJ{key(30, '_-')}.eyJ{key(60, '_-')}.{key(43, '_-')}"),
+        "block": lambda: ("the file\n", block("RSA PRIVATE KEY")),
+        "path": lambda: ("see ", f"usr/share/{rng.choice(['doc', 'fonts', 'icons'])}/pack-{rng.randrange(10**6)}/readme"),
+        "certificate": lambda: ("the file\n", block("CERTIFICATE")),
+    }
+    rows, expected = [], {}
+    for i in range(240):
+        kind = list(kinds)[i % 6]
+        before, value = kinds[kind]()
+        rows.append((i, f"a line of words {before}{value} and more", "", "", ""))
+        expected[i] = kind, value
+    found = credentials.find_secrets(spark.createDataFrame(rows, DOCUMENTS)).where("is_secret").collect()
+    hits = defaultdict(int)
+    for row in found:
+        hits[expected[row["doc_id"]][0]] += row["candidate"] == expected[row["doc_id"]][1]
+    assert hits == {"named": 40, "unnamed": 40, "web token": 40, "block": 40}, dict(hits)
+
+
 def test_word_cache_splits_like_the_tokenizer():
     tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text in ("a\x1cb c\x85d e", "İs ΑΣ ΑΣ, é́ é ́x", "Don't, WORD; straße. À!", "\x01 \x01a b", "<|endoftext|> x"):
