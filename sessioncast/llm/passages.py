@@ -4,7 +4,8 @@ A window of 50 bytes belongs to the gram in it with the least hash, wherever it
 windows of one gram are a run. One exchange of packed hashes settles most runs: a gram found nowhere
 else cannot repeat, and a run that an earlier document has as a whole is removed. Only the runs
 around the edges of copies are left. Their texts meet under the gram and 13 bytes on one side of
-it, are sorted by suffix, and equal windows stand next to each other.
+it, are sorted by suffix, and equal windows stand next to each other. Where too many runs share a
+gram for one task, such as those at the end of a common licence line, windows meet under all their bytes.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from sessioncast.sources.tables import job_dir
 WINDOW, GRAM, SIDE = 50, 24, 13
 PORTION = 2_000_000  # bytes that a task looks at together
 SORTED_AT_ONCE = 1_500_000
+CROWD = 20_000  # open runs of one gram that are still sorted together
+SHARES = 32  # into which the places of a common window are dealt
 LOW = np.uint64(0xFFFFFFFF)
 
 #: Consecutive windows of a document, by the first one and their number.
@@ -143,23 +146,26 @@ def packed_runs(texts: DataFrame, buckets: int) -> DataFrame:
     return texts.mapInPandas(pack, "bucket int, " + ", ".join(f"{name} binary" for name in fields))
 
 
-def settle_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """Covered windows, and the runs that are still open, with ``at`` not null."""
+def settle_bucket(rows: pd.DataFrame, crowd: int = CROWD) -> pd.DataFrame:
+    """Covered windows, and the runs that are still open, with ``at`` not null; ``crowded`` if more than
+    ``crowd`` of them share a gram."""
     docs, marks, counts, gram, low, high, first, first_high, shape = unpacked(
         rows, docs=np.int64, marks=np.uint32, counts=np.uint32, gram=np.uint32, whole=np.uint32, whole_high=np.uint16, first=np.uint16, first_high=np.uint32, shape=np.uint16
     )
     order, covered, still_open = settle(gram, low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(docs, counts))
     doc, mark = np.repeat(docs, counts)[order], np.repeat(marks, counts)[order].astype(np.int64)
     first, n, at = first[order] + (first_high[order].astype(np.int64) << 16), shape[order] >> 5, shape[order] & 31
+    grams = np.flatnonzero(np.append(True, np.diff(gram[order]) != 0)[: len(order)])
+    crowded = np.repeat(np.add.reduceat(still_open, grams, dtype=int) > crowd, np.diff(np.append(grams, len(order)))) if len(grams) else still_open
     known = unpacked(rows, **dict.fromkeys(COVERED, np.int64))
     joined = [np.concatenate([old, new[covered]]) for old, new in zip(known, (doc, mark, first, n), strict=True)]
     joined = [np.frombuffer(data, np.int64) for data in merged(*joined).values()]
     done = pd.DataFrame(dict(zip(("doc_id", "mark", "first", "n"), joined, strict=True)))
-    todo = pd.DataFrame({"doc_id": doc[still_open], "mark": mark[still_open], "first": first[still_open], "n": n[still_open].astype(np.int64), "at": at[still_open].astype(np.int32)})
-    return pd.concat([done.assign(at=pd.array([None] * len(done), "Int32")), todo.astype({"at": "Int32"})])
+    todo = pd.DataFrame({"doc_id": doc[still_open], "mark": mark[still_open], "first": first[still_open], "n": n[still_open].astype(np.int64), "at": at[still_open].astype(np.int32), "crowded": crowded[still_open]})
+    return pd.concat([done.assign(at=pd.array([None] * len(done), "Int32"), crowded=False), todo.astype({"at": "Int32"})])
 
 
-RUNS = "doc_id long, mark long, first long, n long, at int"
+RUNS = "doc_id long, mark long, first long, n long, at int, crowded boolean"
 
 
 def open_texts(texts: DataFrame, runs: DataFrame, buckets: int) -> DataFrame:
@@ -191,6 +197,34 @@ def open_texts(texts: DataFrame, runs: DataFrame, buckets: int) -> DataFrame:
     return texts.join(found, ["doc_id", "mark"]).mapInPandas(cut, schema)
 
 
+def compare_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The windows of crowded runs that a smaller doc_id has too.
+
+    Each window meets its equals only. The smallest doc_id of each is found before and after an exchange,
+    and goes to all shares of the window's places, so that no task gets all of a common one.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, mark, text, found in zip(batch["doc_id"], batch["mark"], batch["text"], batch["runs"], strict=True):
+                data = text.encode("utf-8", "surrogatepass")
+                rows += [(data[i : i + WINDOW], doc_id, mark, i) for run in found for i in range(run["first"], run["first"] + run["n"])]
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=["window", "doc_id", "mark", "first"])
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=["window", "doc_id", "mark", "first"])
+
+    found = runs.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    windows = texts.join(found, ["doc_id", "mark"]).mapInPandas(cut, "window binary, doc_id long, mark long, first long")
+    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    least = least.select("window", "least", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")
+    repeated = windows.withColumn("share", share).join(least, ["window", "share"]).where("doc_id > least")
+    return repeated.select("doc_id", "mark", "first", F.lit(1).cast("long").alias("n"))
+
+
 def compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """The windows of open runs that a smaller doc_id has too."""
     doc, mark, first, n, key = unpacked(rows, doc_id=np.int64, mark=np.int64, first=np.int64, n=np.uint8, key=np.uint64)
@@ -242,12 +276,13 @@ def remove_windows(data: bytes, firsts: np.ndarray, counts: np.ndarray) -> tuple
     return np.frombuffer(data, np.uint8)[~removed].tobytes(), int(removed.sum()), spans
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Each byte goes that lies in a string of 50 bytes which a document with a smaller doc_id holds too.
     Null texts are empty. Rows without doc_id stay whole and are not compared. Rows that repeat a doc_id
     do not count as earlier than each other. Other columns stay; those of the four names are replaced.
+    Up to ``crowd`` open runs of one gram are sorted in one task; the result does not depend on it.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -255,10 +290,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), characters // 20_000_000)
     table = job_dir(spark, "passage_runs", fresh=True)
-    packed_runs(texts.select("doc_id", "text"), buckets).groupBy("bucket").applyInPandas(settle_bucket, RUNS).write.parquet(table)
+    packed_runs(texts.select("doc_id", "text"), buckets).groupBy("bucket").applyInPandas(lambda rows: settle_bucket(rows, crowd), RUNS).write.parquet(table)
     runs = spark.read.parquet(table)
-    compared = open_texts(texts, runs.where("at is not null"), buckets).groupBy("bucket").applyInPandas(compare_bucket, "doc_id long, mark long, first long, n long")
-    covered = runs.where("at is null").drop("at").union(compared).groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(F.collect_list("first").alias("_first"), F.collect_list("n").alias("_n"))
+    compared = open_texts(texts, runs.where("at is not null and not crowded"), buckets).groupBy("bucket").applyInPandas(compare_bucket, "doc_id long, mark long, first long, n long")
+    crowded = runs.where("crowded")
+    if not crowded.isEmpty():
+        compared = compared.union(compare_windows(texts, crowded))
+    covered = runs.where("at is null").drop("at", "crowded").union(compared).groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(F.collect_list("first").alias("_first"), F.collect_list("n").alias("_n"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def remove(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

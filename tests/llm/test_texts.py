@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -50,9 +50,10 @@ def test_suffix_arrays_sort_every_text():
         assert found.tolist() == expected
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("crowd", [passages.CROWD, 1])
+def test_repeated_passages_match_brute_force(spark, texts, crowd):
     docs = spark.createDataFrame([*texts, (None, texts[0][1], None, None, None)], DOCUMENTS)
-    found = {row["doc_id"]: row for row in passages.remove_repeated_passages(docs).collect()}
+    found = {row["doc_id"]: row for row in passages.remove_repeated_passages(docs, crowd).collect()}
     first: dict[bytes, int] = {}
     for doc_id, text, *_ in texts:
         data = (text or "").encode()
@@ -68,6 +69,25 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_runs_of_a_common_line_do_not_meet_in_one_task(spark, monkeypatch):
+    rng = random.Random(3)
+    line = "This line stands at the top of every document and is longer than a window. "
+    rows = [(i, line + "".join(rng.choices("abcdefgh ", k=80))) for i in range(60)]
+    together = Counter()
+    compare = passages.open_texts
+
+    def counted(texts, runs, buckets):
+        for run in runs.collect():
+            gram = run["first"] + run["at"]
+            together[rows[run["doc_id"]][1][gram : gram + passages.GRAM]] += 1
+        return compare(texts, runs, buckets)
+
+    monkeypatch.setattr(passages, "open_texts", counted)
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), crowd=20).collect()
+    assert max(together.values()) <= 20
+    assert all(row["n_removed"] >= len(line) for row in found if row["doc_id"]) and sum(row["n_removed"] == 0 for row in found) == 1
+
+
 def test_similar_documents_match_brute_force(spark, texts):
     found = {row["doc_id"]: tuple(row)[1:] for row in similarity_join.similar_documents(spark.createDataFrame(texts, DOCUMENTS)).collect()}
     sets, group = {}, {}
