@@ -58,8 +58,8 @@ class WordTokens:
 
     def words(self, text: str) -> list[str]:
         """What to tokenise separately. If the tokenizer drops case and splits off punctuation, "Word," is
-        taken as "word" and ",", which are met far more often."""
-        if self.folds and not BEYOND_LATIN.search(text):
+        taken as "word" and ",", which are met far more often. Special ids such as "<|endoftext|>" go by case."""
+        if self.folds and "<|" not in text and not BEYOND_LATIN.search(text):
             text = CLOSING.sub(r" \g<0>", text.lower())
         return WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
 

@@ -245,7 +245,7 @@ def test_keys_with_slashes_and_dots_are_recalled(spark):
 
 def test_word_cache_splits_like_the_tokenizer():
     tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    for text in ("a\x1cb c\x85d e", "İs ΑΣ ΑΣ, é́ é ́x", "Don't, WORD; straße. À!", "\x01 \x01a b", "<|endoftext|> x"):
+    for text in ("a\x1cb c\x85d e", "İs ΑΣ ΑΣ, é́ é ́x", "Don't, WORD; straße. À!", "\x01 \x01a b", "<|endoftext|> x", "<|EndOfText|> x", "A Word, <|ENDOFTEXT|>. B"):
         assert np.frombuffer(next(tokens.encode([text])), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
