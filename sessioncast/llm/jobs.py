@@ -9,7 +9,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessioncast.llm import byte_bpe, credentials, fingerprints, neighbours, packing, passages, quality, similarity_join, topk_search, toxicity, url_rules
+from sessioncast.llm import (
+    byte_bpe,
+    credentials,
+    fill_in_middle,
+    fingerprints,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    ranked_search,
+    similarity_join,
+    text_rules,
+    topk_search,
+    toxicity,
+    url_rules,
+)
 from sessioncast.sources.tables import read_table
 
 URL_RULES = (
@@ -117,3 +132,21 @@ def kept_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document earlier ones repeat in strings of 50 bytes, and a digest of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every document reads like text of its language, with the counts behind the verdict."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    return text_rules.judge_texts(docs, text_rules.language_references(docs)).drop("lang", "text")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find benchmark text in the corpus."""
+    return ranked_search.ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
