@@ -1,39 +1,57 @@
-"""Automatic ARIMA(p, d, 0) per series, run as one grouped Spark job.
-
-Each series (one group; its length is bounded by its calendar span) is
-handled by a small NumPy routine inside ``applyInPandas``:
-
-* differencing ``d`` is 1 when the KPSS level-stationarity statistic exceeds
-  its 5% critical value (0.463), else 0;
-* orders ``p = 0..7`` of an autoregression with intercept on the
-  (differenced) series are fitted by least squares; fits whose AR polynomial
-  has a root on or inside the unit circle are rejected; the lowest AICc wins;
-* the h-step mean is the recursion of the fitted equation, undifferenced; the
-  standard error uses the psi weights of the combined AR and difference
-  polynomial, and quantiles are normal.
-
-Series too short for any fit fall back to the mean (p = 0, d = 0).
+"""Automatic ARIMA per series, with moving-average terms and a weekly season, as one grouped Spark job.
+
+Each series (one group; its length is bounded by its calendar span) is handled by a small NumPy
+routine inside ``applyInPandas``:
+
+* a weekly difference is taken where the weekday explains most of what the trend leaves over, and an
+  ordinary one where the KPSS statistic rejects a stable level;
+* the errors of a long autoregression stand in for the unknown errors, so that every order is one least
+  squares fit (Hannan and Rissanen). All orders, with and without a lag or an error of one week, are
+  fitted on the same days;
+* the orders with the lowest Bayesian information criterion are refined by Gauss-Newton steps on the
+  true one-step errors, and the lowest criterion then wins. It finds the true order of a long series,
+  where Akaike's criterion adds terms by chance;
+* fits that explode, or whose errors cannot be recovered from the data, are rejected.
+
+Series too short for any fit get their mean.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
-from statistics import NormalDist
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from sessioncast.operators.forecast import LEVELS, level_column
+from sessioncast.operators.forecast import LEVELS
+from sessioncast.operators.recursive import SEASON, Recursion, forecast_recursive
 
-MAX_P = 7
+MAX_P, MAX_MIXED_P, MAX_Q = 7, 3, 2
+REFINED = 4  # orders
 KPSS_CRITICAL_5PCT = 0.463
+SEASONAL_STRENGTH = 0.64
 # Workers need this module's code; ship it with the grouped function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class Order:
+    """Lags of values and errors in the differenced series, and the differences taken."""
+
+    lags: tuple[int, ...]
+    errors: tuple[int, ...]
+    d: int
+    weekly: int
+
+    def __str__(self) -> str:
+        p, q = (sum(lag < SEASON or len(lags) == SEASON for lag in lags) for lags in (self.lags, self.errors))
+        return f"ARIMA({p},{self.d},{q})({len(self.lags) - p},{self.weekly},{len(self.errors) - q})[7]"
+
+
 def kpss_statistic(y: np.ndarray) -> float:
     """KPSS level-stationarity statistic with a Newey-West long-run variance."""
     n = len(y)
@@ -48,97 +66,144 @@ def kpss_statistic(y: np.ndarray) -> float:
     return float(s @ s / (n * n * lrv))
 
 
-def fit_ar(x: np.ndarray, p: int) -> tuple[np.ndarray, float, float] | None:
-    """Least-squares AR(p) with intercept: (coefficients [c, phi_1..phi_p], sigma, AICc), or None."""
-    n = len(x) - p
-    k = p + 2
-    if n - k - 1 <= 0:
-        return None
-    design = np.column_stack([np.ones(n)] + [x[p - j : len(x) - j] for j in range(1, p + 1)])
-    target = x[p:]
-    coef, *_ = np.linalg.lstsq(design, target, rcond=None)
-    resid = target - design @ coef
-    sigma2 = float(resid @ resid / n)
-    if p and np.any(np.abs(np.roots(np.r_[1.0, -coef[1:]])) >= 1):
-        return None
-    if sigma2 <= 0:
-        return coef, 0.0, -np.inf
-    aic = n * np.log(sigma2) + 2 * k
-    return coef, float(np.sqrt(sigma2)), float(aic + 2 * k * (k + 1) / (n - k - 1))
-
-
-def choose(y: np.ndarray) -> tuple[int, int, np.ndarray, float]:
-    """(p, d, coefficients, sigma) for one series."""
-    d = 1 if len(y) > 10 and kpss_statistic(y) > KPSS_CRITICAL_5PCT else 0
-    x = np.diff(y, d)
-    best = None
-    for p in range(0, MAX_P + 1):
-        fitted = fit_ar(x, p)
-        if fitted is not None and (best is None or fitted[2] < best[3][2]):
-            best = (p, d, fitted[0], fitted)
-    if best is None:
-        sd = float(np.std(y, ddof=1)) if len(y) > 1 else 0.0
-        return 0, 0, np.array([float(np.mean(y))]), sd
-    return best[0], best[1], best[2], best[3][1]
-
-
-def forecast_path(
-    y: np.ndarray, p: int, d: int, coef: np.ndarray, sigma: float, horizon: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """(means, standard errors) for steps 1..horizon."""
-    x = list(np.diff(y, d)) if d else list(y)
-    c, phi = coef[0], coef[1:]
-    for _ in range(horizon):
-        x.append(c + sum(phi[j] * x[-1 - j] for j in range(p)))
-    ahead = np.asarray(x[-horizon:])
-    mean = y[-1] + np.cumsum(ahead) if d else ahead
-    # psi weights of phi(B) (1 - B)^d
-    poly = np.r_[1.0, -phi]
-    if d:
-        poly = np.convolve(poly, [1.0, -1.0])
-    ar = -poly[1:]
-    psi = np.zeros(horizon)
-    psi[0] = 1.0
-    for j in range(1, horizon):
-        psi[j] = sum(ar[i - 1] * psi[j - i] for i in range(1, min(j, len(ar)) + 1))
-    se = sigma * np.sqrt(np.cumsum(psi * psi))
-    return mean, se
-
-
-def _fit_and_forecast(horizon: int, columns: Sequence[str], z_scores: Sequence[float]):
-    """Grouped function; it only uses this module, NumPy and pandas, so workers need no install."""
-
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        y = pdf["y"].to_numpy(dtype=float)
-        p, d, coef, sigma = choose(y)
-        mean, se = forecast_path(y, p, d, coef, sigma, horizon)
-        last = pd.Timestamp(pdf["date"].iloc[-1])
-        out = pd.DataFrame(
-            {
-                "item_id": key[0],
-                "model": f"ARIMA({p},{d},0)",
-                "timestamp": [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)],
-                "mean": mean,
-            }
-        )
-        for z, name in zip(z_scores, columns):
-            out[name] = mean + z * se
-        return out
-
-    return run
+def seasonal_strength(y: np.ndarray) -> float:
+    """Share of the variation around the trend (a centred weekly mean) that the weekday explains, 0 to 1."""
+    if len(y) < 4 * SEASON:
+        return 0.0
+    around = y[3:-3] - np.convolve(y, np.full(SEASON, 1 / SEASON), "valid")
+    weekday = np.arange(len(around)) % SEASON
+    left = around - (np.bincount(weekday, around) / np.bincount(weekday))[weekday]
+    return float(1 - left.var() / around.var()) if around.var() > 1e-12 else 0.0
+
+
+def lagged(x: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
+    return np.column_stack([x[start - lag : len(x) - lag] for lag in lags]) if lags else np.zeros((len(x) - start, 0))
+
+
+def polynomial(lags: Sequence[int], weights: Sequence[float], sign: int) -> np.ndarray:
+    """1 plus ``sign`` times each weight at its lag."""
+    out = np.zeros(max(lags, default=0) + 1)
+    out[0] = 1
+    out[list(lags)] += sign * np.asarray(weights)
+    return out
+
+
+def stable(lags: Sequence[int], weights: Sequence[float], sign: int) -> bool:
+    return not lags or bool(np.all(np.abs(np.roots(polynomial(lags, weights, sign))) < 0.9999))
+
+
+def filtered(columns: np.ndarray, lags: Sequence[int], weights: Sequence[float]) -> np.ndarray:
+    """Removes from each row the weighted rows before it, row by row: a convolution with the effect of one row."""
+    if not lags:
+        return columns
+    n, terms = len(columns), list(zip(lags, np.asarray(weights).tolist(), strict=True))
+    effect = [1.0]
+    for t in range(1, n):
+        effect.append(-sum(weight * effect[t - lag] for lag, weight in terms if t >= lag))
+    size = 1 << (2 * n - 1).bit_length()
+    return np.fft.irfft(np.fft.rfft(columns, size, axis=0) * np.fft.rfft(effect, size)[:, None], size, axis=0)[:n]
+
+
+def refine(x: np.ndarray, order: Order, coef: np.ndarray, start: int) -> tuple[np.ndarray, float]:
+    """Gauss-Newton steps on the one-step errors; coefficients and the errors' size."""
+    design = np.column_stack([np.ones(len(x) - start), lagged(x, order.lags, start)])
+    k = design.shape[1]
+
+    def errors(coef: np.ndarray) -> np.ndarray:
+        return filtered((x[start:] - design @ coef[:k])[:, None], order.errors, coef[k:])[:, 0]
+
+    e = errors(coef)
+    for _ in range(15 if order.errors else 0):
+        before = np.concatenate([np.zeros(max(order.errors)), e])
+        slopes = filtered(np.column_stack([design, lagged(before, order.errors, max(order.errors))]), order.errors, coef[k:])
+        step, *_ = np.linalg.lstsq(slopes, e, rcond=None)
+        for _ in range(8):
+            tried = coef + step
+            if stable(order.lags, tried[1:k], -1) and stable(order.errors, tried[k:], 1):
+                now = errors(tried)
+                if now @ now < e @ e:
+                    break
+            step = step / 2
+        else:
+            break
+        gained = 1 - (now @ now) / (e @ e)
+        coef, e = tried, now
+        if gained < 1e-7:
+            break
+    return coef, float(np.sqrt(e @ e / len(e)))
+
+
+def choose(y: np.ndarray) -> tuple[Order, np.ndarray, float]:
+    """Order, coefficients (constant, lags, errors) and error size for one series."""
+    weekly = int(seasonal_strength(y) > SEASONAL_STRENGTH)
+    x = y[SEASON:] - y[:-SEASON] if weekly else y
+    d = int(len(x) > 10 and kpss_statistic(x) > KPSS_CRITICAL_5PCT)
+    x = np.diff(x, d)
+    long = min(3 * SEASON, len(x) // 10)
+    start = min(SEASON, len(x) // 4) + (long if long > SEASON else 0)
+    guessed = np.zeros(len(x))
+    if long > SEASON:  # else too short to tell errors from values
+        design = np.column_stack([np.ones(len(x) - long), lagged(x, range(1, long + 1), long)])
+        guessed[long:] = x[long:] - design @ np.linalg.lstsq(design, x[long:], rcond=None)[0]
+    n = len(x) - start
+    least = 1e-12 * max(float(y.var()), 1e-12)
+
+    def criterion(variance: float, order: Order) -> float:
+        return n * np.log(max(variance, least)) + np.log(n) * (len(order.lags) + len(order.errors))
+
+    orders = [Order(tuple(range(1, p + 1)), (), d, weekly) for p in range(MAX_P + 1)]
+    if long > SEASON:
+        mixed = [(tuple(range(1, p + 1)), tuple(range(1, q + 1))) for p in range(MAX_MIXED_P + 1) for q in range(MAX_Q + 1)]
+        extra = [((), ()), ((SEASON,), ()), ((), (SEASON,)), ((SEASON,), (SEASON,))]
+        orders += [Order(lags + more_lags, errors + more_errors, d, weekly) for more_lags, more_errors in extra for lags, errors in mixed if errors or more_lags or more_errors]
+    found = []
+    for order in orders:
+        if n - len(order.lags) - len(order.errors) - 3 <= 0 or max(order.lags, default=0) > start:
+            continue
+        design = np.column_stack([np.ones(n), lagged(x, order.lags, start), lagged(guessed, order.errors, start)])
+        coef, *_ = np.linalg.lstsq(design, x[start:], rcond=None)
+        k = len(order.lags) + 1
+        if stable(order.lags, coef[1:k], -1) and stable(order.errors, coef[k:], 1):
+            left = x[start:] - design @ coef
+            found.append((criterion(float(left @ left / n), order), len(found), order, coef))
+    if not found:
+        return Order((), (), 0, 0), np.array([y.mean()]), float(y.std())
+    refined = []
+    for _, place, order, coef in sorted(found, key=lambda of: (round(of[0], 6), of[1]))[:REFINED]:
+        coef, sigma = refine(x, order, coef, start)
+        refined.append((round(criterion(sigma**2, order), 6), place, order, coef, sigma))
+    return min(refined, key=lambda of: of[:2])[2:]
+
+
+def fit_series(y: np.ndarray, first_day: int) -> tuple[Order, Recursion, float]:
+    """The chosen model in terms of the series itself, after its last day."""
+    order, coef, sigma = choose(y)
+    k = len(order.lags) + 1
+    values = polynomial(order.lags, coef[1:k], -1)
+    for lag in [1] * order.d + [SEASON] * order.weekly:
+        values = np.convolve(values, polynomial([lag], [1], -1))
+    model = Recursion(np.full(SEASON, coef[0]), -values[1:], polynomial(order.errors, coef[k:], 1)[1:])
+    return order, model.after(y, first_day), sigma
+
+
+def fit_arima(series: DataFrame) -> DataFrame:
+    """Model rows (``item_id, model, n_obs, trained_through, params, sigma, orders``) of all series.
+
+    ``series`` has ``item_id, date, y`` (gap-free). Only those three columns are shuffled.
+    """
 
+    def run(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("date")
+        order, model, sigma = fit_series(days["y"].to_numpy(dtype=float), days["date"].iloc[0].toordinal())
+        return pd.DataFrame([(key[0], "arima", len(days), days["date"].iloc[-1], model.to_params(), sigma, str(order))])
 
-def auto_arima_forecast(series: DataFrame, horizon: int, levels: Sequence[float] = LEVELS) -> DataFrame:
-    """Per-series automatic ARIMA forecasts: ``item_id, model, timestamp, mean, q10..q90``.
+    schema = "item_id string, model string, n_obs bigint, trained_through date, params array<double>, sigma double, orders string"
+    return series.select("item_id", "date", "y").groupBy("item_id").applyInPandas(run, schema)
 
-    ``series`` has ``item_id, date, y`` (gap-free). Only those three columns are
-    shuffled, grouped by series.
-    """
+
+def auto_arima_forecast(series: DataFrame, horizon: int, levels: Sequence[float] = LEVELS) -> DataFrame:
+    """Per-series automatic ARIMA forecasts: ``item_id, model, timestamp, mean, q10..q90``; ``model`` names the orders."""
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
-    columns = [level_column(l) for l in levels]
-    z_scores = [NormalDist().inv_cdf(l) for l in levels]
-    schema = "item_id string, model string, timestamp date, mean double, " + ", ".join(f"{c} double" for c in columns)
-    run = _fit_and_forecast(horizon, columns, z_scores)
-    return series.select("item_id", "date", "y").groupBy("item_id").applyInPandas(run, schema)
+    models = fit_arima(series)
+    return forecast_recursive(models.drop("model").withColumnRenamed("orders", "model"), horizon, levels)

@@ -1,14 +1,14 @@
 """Closed-form forecasting models, backtests and model selection for many daily series.
 
 Every series is handled at once by grouped aggregates; no series is collected
-to the driver and no per-series Python runs. Candidates (all special cases of
+to the driver and no per-series Python runs for these candidates (all special cases of
 ARIMA) and their h-step means and standard errors, for a training part
 ``y_1..y_T``:
 
 =============== ================================== ============================================
 model           mean at step h                     standard error at step h
 =============== ================================== ============================================
-mean            avg(y)                             s * sqrt(1 + 1/T), s = sample std of y
+mean            avg(y)                             s * sqrt(1 + 1/T), s = population std of y
 naive           y_T                                s * sqrt(h), s = rms of first differences
 seasonal_naive  y at the same weekday in last week s * sqrt(floor((h-1)/7) + 1), weekly diffs
 drift           y_T + h * (y_T - y_1) / (T - 1)    s * sqrt(h * (1 + h/(T-1))), s = std of diffs
@@ -17,7 +17,7 @@ ar1             c + phi * y_(t-1), iterated        sigma * sqrt(sum_{j<h} phi^(2
 
 A candidate is undefined (skipped) when its training part is too short:
 seasonal_naive needs 7 days, drift 2, ar1 at least 3 days with y_1..y_(T-1)
-not all equal. Quantile ``l`` is ``mean + z(l) * se`` with the standard
+not all equal and |phi| < 1. Quantile ``l`` is ``mean + z(l) * se`` with the standard
 normal quantile ``z``.
 
 Backtest origins are expressed as *windows*: window ``w`` trains on all days
@@ -33,11 +33,14 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessioncast.operators.recursive import RECURSIVE, forecast_recursive
+
 CANDIDATES = ("ar1", "drift", "mean", "naive", "seasonal_naive")
 LEVELS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 # Standard normal quantiles of the levels above.
 Z_SCORES = {level: NormalDist().inv_cdf(level) for level in LEVELS}
 SEASON = 7
+UNIT_ROOT_MARGIN = 1e-9  # an ar1 fit this close to |phi| = 1 has no long-run mean
 
 MODEL_COLUMNS = ("item_id", "window", "model", "n_obs", "trained_through", "params", "sigma")
 
@@ -90,7 +93,7 @@ def training_stats(series: DataFrame, windows: Sequence[int], horizon: int) -> D
         F.max("cut").alias("n_obs"),
         F.max("date").alias("trained_through"),
         F.avg("y").alias("y_mean"),
-        F.stddev_samp("y").alias("y_sd"),
+        F.stddev_pop("y").alias("y_sd"),
         F.max_by("y", "idx").alias("y_last"),
         F.min_by("y", "idx").alias("y_first"),
         F.array(*last_week).alias("last_week"),
@@ -146,7 +149,7 @@ def fit_candidates(stats: DataFrame) -> DataFrame:
             F.array("y_last", (F.col("y_last") - F.col("y_first")) / (T - 1)),
             F.coalesce(F.col("drift_sd"), F.lit(0.0)),
         ),
-        ("ar1", F.col("phi").isNotNull(), F.array("intercept", "phi", "y_last"), F.col("ar_sigma")),
+        ("ar1", F.abs("phi") < 1 - UNIT_ROOT_MARGIN, F.array("intercept", "phi", "y_last"), F.col("ar_sigma")),
     ]
     options = F.array(
         *[
@@ -173,7 +176,7 @@ def forecast_mean(step: Column) -> Column:
     p = F.col("params")
     phi = p[1]
     phi_h = F.pow(phi, step)
-    ar = F.when(phi == 1, p[2] + p[0] * step).otherwise(p[0] * (1 - phi_h) / (1 - phi) + phi_h * p[2])
+    ar = p[0] * (1 - phi_h) / (1 - phi) + phi_h * p[2]
     return (
         F.when(F.col("model") == "mean", p[0])
         .when(F.col("model") == "naive", p[0])
@@ -188,7 +191,7 @@ def forecast_se(step: Column) -> Column:
     T = F.col("n_obs").cast("double")
     sigma = F.col("sigma")
     phi2 = F.pow(F.col("params")[1], 2)
-    ar_factor = F.when(phi2 == 1, step.cast("double")).otherwise((1 - F.pow(phi2, step)) / (1 - phi2))
+    ar_factor = (1 - F.pow(phi2, step)) / (1 - phi2)
     return (
         F.when(F.col("model") == "mean", sigma * F.sqrt(1 + 1 / T))
         .when(F.col("model") == "naive", sigma * F.sqrt(step.cast("double")))
@@ -233,19 +236,26 @@ def rmse_scores(forecasts: DataFrame) -> DataFrame:
 
 
 def best_models(scores: DataFrame) -> DataFrame:
-    """Lowest-RMSE candidate per series; ties go to the alphabetically first model."""
+    """Lowest-RMSE candidate per series; ties go to closed forms, then to the alphabetically first model."""
     return scores.groupBy("item_id").agg(
-        F.min(F.struct("rmse", "model")).alias("b")
+        F.min(F.struct("rmse", F.col("model").isin(*RECURSIVE).alias("recursive"), "model")).alias("b")
     ).select("item_id", F.col("b.model").alias("model"), F.col("b.rmse").alias("rmse"))
 
 
 def forecast_from_models(models: DataFrame, horizon: int, levels: Sequence[float] = LEVELS) -> DataFrame:
     """Future forecasts from a model table: ``item_id, model, timestamp, mean, q10..q90``.
 
-    Day 1 is the day after ``trained_through``.
+    Day 1 is the day after ``trained_through``. Closed forms are evaluated in SQL, recursive models by
+    ``sessioncast.operators.recursive``.
     """
     if horizon < 1:
         raise ValueError("horizon must be at least 1")
+    recursive = F.col("model").isin(*RECURSIVE)
+    return closed_forecasts(models.where(~recursive), horizon, levels).union(forecast_recursive(models.where(recursive), horizon, levels))
+
+
+def closed_forecasts(models: DataFrame, horizon: int, levels: Sequence[float] = LEVELS) -> DataFrame:
+    """``forecast_from_models`` for closed forms only."""
     steps = models.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     mean = forecast_mean(F.col("step"))
     se = forecast_se(F.col("step"))

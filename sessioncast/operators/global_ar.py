@@ -126,6 +126,28 @@ def forecast_paths(series: DataFrame, phi: Sequence[float], gamma: Sequence[floa
     )
 
 
+def model_rows(series: DataFrame, phi: Sequence[float], gamma: Sequence[float], horizon: int, window: int = 0) -> DataFrame:
+    """The shared model as a storable row per series (see ``sessioncast.operators.recursive``).
+
+    ``sigma`` is the size of the series' own one-step errors. Series with fewer than seven training days
+    have no row.
+    """
+    cut = F.col("n") - F.lit(window * horizon)
+    state = series.where(F.col("idx") < cut).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        F.max("date").alias("trained_through"),
+        (1 + F.avg("y")).alias("scale"),
+        F.array(*[F.max(F.when(F.col("idx") == cut - LAGS + k, F.col("y"))) for k in range(LAGS)]).alias("latest"),
+    )
+    error = F.col("z") - _one_step(phi, gamma)
+    errors = training_rows(series, [window], horizon).groupBy("item_id").agg((F.sqrt(F.avg(error * error)) * F.max("scale")).alias("sigma"))
+    weekdays = F.transform(F.array(*[F.lit(g) for g in gamma]), lambda g: g * F.col("scale"))
+    params = F.concat(F.array(F.lit(float(LAGS))), weekdays, F.array(*[F.lit(p) for p in phi]), F.col("latest"))
+    return state.where(F.col("n_obs") >= LAGS).join(errors, "item_id", "left").select(
+        "item_id", F.lit("global").alias("model"), "n_obs", "trained_through", params.alias("params"), F.coalesce("sigma", F.lit(0.0)).alias("sigma")
+    )
+
+
 def forecast(
     series: DataFrame,
     phi: Sequence[float],

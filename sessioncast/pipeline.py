@@ -11,6 +11,10 @@ Each step is also usable alone:
 * ``train`` / ``forecast_report`` - backtested model choice stored as a model
   table, then a 90-day forecast reduced to the rounded 0.3 / 0.5 / 0.9 quantiles.
 
+* ``train_from_exports`` / ``forecast_from_exports`` - the same for a folder of exported series
+  files, of which only the newest counts. Forecasting takes the stored model through the days that have
+  been exported since and fits nothing again.
+
 ``run_pipeline`` chains them and writes every output under one folder.
 """
 
@@ -19,16 +23,18 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessioncast.operators import forecast as M
 from sessioncast.operators import series as S
+from sessioncast.operators.recursive import update_models
 from sessioncast.operators.report import quantile_report
 from sessioncast.plans.forecasting import HORIZON, train_winners
 from sessioncast.plans.play_log import profile
 from sessioncast.plans.play_sessions import KEY, play_fragments
 from sessioncast.plans.reporting import write_report
 from sessioncast.plans.top_user import export_validation, top_daily_series
-from sessioncast.sources.exports import write_series_tsv
+from sessioncast.sources.exports import read_newest_series, write_series_tsv
 from sessioncast.sources.forecast_csv import read_raw_forecasts, write_raw_forecasts
 from sessioncast.sources.models import load_models, save_models
 from sessioncast.sources.play_lines import read_play_log_files, write_plays
@@ -62,6 +68,23 @@ def train(series: DataFrame, model_path: str) -> DataFrame:
     return load_models(series.sparkSession, model_path)
 
 
+def exported_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest exported series as ``series_1``, each date once, without rows that have no date."""
+    rows = read_newest_series(spark, folder).where("date is not null")
+    return rows.groupBy(F.lit("series_1").alias(KEY), "date").agg(F.coalesce(F.sum("number_of_sessions"), F.lit(0)).alias("number_of_sessions"))
+
+
+def train_from_exports(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Select and store a model for the newest series file in ``folder``; returns the model table."""
+    return train(exported_series(spark, folder), model_path)
+
+
+def forecast_from_exports(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """90-day forecast from the stored model, starting after the last day of the newest series file."""
+    history = exported_series(spark, folder).select(F.col(KEY).alias("item_id"), "date", F.col("number_of_sessions").alias("y"))
+    return M.forecast_from_models(update_models(load_models(spark, model_path), history), HORIZON)
+
+
 def forecast_report(forecast: DataFrame) -> DataFrame:
     """The rounded 0.3 / 0.5 / 0.9 quantiles of a raw forecast."""
     return quantile_report(forecast.select("item_id", "timestamp", "q30", "q50", "q90"))

@@ -1,20 +1,24 @@
 """Forecasting jobs over the stored daily session series.
 
-Each series is collapsed and gap-filled as in ``stored_series``; candidates
-are the closed-form models of ``sessioncast.operators.forecast``; holdouts
-are the last 90 days (three successive 90-day windows for rolling origins).
+Each series is collapsed and gap-filled as in ``stored_series``; holdouts are the
+last 90 days (three successive 90-day windows for rolling origins). The simple
+candidates are the closed-form models of ``sessioncast.operators.forecast``. Model
+selection also tries an automatic ARIMA per series and one autoregressive model
+shared by all series; all of them are stored in one table.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessioncast.operators import auto_arima as A
+from sessioncast.operators import count_model as C
 from sessioncast.operators import forecast as M
 from sessioncast.operators import global_ar as G
+from sessioncast.operators.recursive import RECURSIVE
 from sessioncast.plans.stored_series import KEY, VALUE, dense_history
 from sessioncast.sources.models import load_models, save_models
 from sessioncast.sources.tables import checkpointed, job_dir, read_table
@@ -92,19 +96,44 @@ def forecast_skill_vs_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+STORED = ("item_id", "model", "n_obs", "trained_through", "params", "sigma")
+
+
+def recursive_models(series: DataFrame, window: int) -> DataFrame:
+    """The automatic ARIMA and the shared model of every series, trained on the days before ``window``."""
+    training = series.where(F.col("idx") < F.col("n") - window * HORIZON)
+    rows = G.training_rows(series, [window], HORIZON)
+    arima = A.fit_arima(training).select(*STORED)
+    if rows.isEmpty():
+        return arima
+    return arima.union(G.model_rows(series, *G.fit(rows), HORIZON, window).select(*STORED))
+
+
+def holdout_forecasts(series: DataFrame) -> DataFrame:
+    """``item_id, model, date, y, mean`` of all seven candidates on the last 90 days, trained on the days before."""
+    closed = M.backtest_forecasts(series, [1], HORIZON).select("item_id", "model", "date", "y", "mean")
+    ahead = M.forecast_from_models(checkpointed(recursive_models(series, 1)), HORIZON).withColumnRenamed("timestamp", "date")
+    return closed.unionByName(ahead.join(series.select("item_id", "date", "y"), ["item_id", "date"]).select(*closed.columns))
+
+
 def train_winners(series: DataFrame) -> DataFrame:
     """Backtest, keep each series' best candidate and refit it on the whole series.
 
     Series of at most 90 days have no holdout; they keep the mean model
     (fitted on everything they have) and a null ``rmse``.
     """
-    scores = M.rmse_scores(M.backtest_forecasts(series, [1], HORIZON))
-    best = M.best_models(scores)
-    refit = M.fit_candidates(M.training_stats(series, [0], HORIZON))
-    chosen = refit.join(best, ["item_id", "model"], "left")
-    fallback = chosen.where(F.col("model") == "mean").join(best.select("item_id"), "item_id", "left_anti")
-    winners = chosen.where(F.col("rmse").isNotNull()).unionByName(fallback)
-    return winners.select("item_id", "model", "rmse", "n_obs", "trained_through", "params", "sigma")
+    series = checkpointed(series)  # daily rows, read by every candidate
+    scores = M.rmse_scores(holdout_forecasts(series).withColumn("window", F.lit(1)))
+    best = checkpointed(M.best_models(scores))
+    recursive = best.where(F.col("model").isin(*RECURSIVE)).select("item_id")
+    refit = M.fit_candidates(M.training_stats(series, [0], HORIZON)).select(*STORED)
+    if not recursive.isEmpty():
+        shared = G.fit(G.training_rows(series, [0], HORIZON))  # learned from all series
+        chosen = series.join(recursive, "item_id", "left_semi")
+        refit = refit.union(A.fit_arima(chosen).select(*STORED)).union(G.model_rows(chosen, *shared, HORIZON).select(*STORED))
+    winners = refit.join(best, ["item_id", "model"])
+    fallback = refit.where(F.col("model") == "mean").join(best, "item_id", "left_anti").withColumn("rmse", F.lit(None).cast("double"))
+    return winners.unionByName(fallback).select("item_id", "model", "rmse", *STORED[2:])
 
 
 def train_best_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +143,76 @@ def train_best_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return load_models(spark, path)
 
 
+def compare_forecast_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven candidates by their error on the same holdouts; the best one is stored for every series."""
+    path = posixpath.join(job_dir(spark, "compare_forecast_models"), "models")
+    return rank_candidates(indexed_history(spark, tables_dir), path)
+
+
+def rank_candidates(series: DataFrame, path: str) -> DataFrame:
+    """``model, series, rmse, rank`` over all holdout days together.
+
+    The naive forecast stands in where a candidate is undefined for a series. The candidate ranked first,
+    refitted on whole series, is written to the model table at ``path``.
+    """
+    series = checkpointed(series)
+    names = [*M.CANDIDATES, *RECURSIVE]
+    wide = holdout_forecasts(series).groupBy("item_id", "date", "y").pivot("model", names).agg(F.first("mean"))
+    errors = [F.sqrt(F.avg(F.pow(F.col("y") - F.coalesce(name, "naive"), 2))).alias(name) for name in names]
+    scored = wide.agg(F.count_distinct("item_id").alias("series"), *errors).where("series > 0")
+    rows = scored.select("series", F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("rmse")) for name in names])).alias("m"))
+    place = F.rank().over(Window.orderBy("m.rmse"))  # seven rows
+    ranked = checkpointed(rows.select("m.model", "series", "m.rmse", place.alias("rank")))
+    best = ranked.orderBy("rank", F.col("model").isin(*RECURSIVE), "model").first()
+    if best:
+        fitted = M.fit_candidates(M.training_stats(series, [0], HORIZON)).select(*STORED)
+        if best["model"] in RECURSIVE:
+            fitted = fitted.union(recursive_models(series, 0))
+        wanted = fitted.where(F.col("model").isin(best["model"], "naive"))
+        per_series = Window.partitionBy("item_id").orderBy(F.col("model") == F.lit("naive"))
+        chosen = wanted.withColumn("place", F.row_number().over(per_series)).where("place = 1")
+        save_models(chosen.withColumn("rmse", F.lit(best["rmse"])), path)
+    return ranked
+
+
+def forecast_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sessions as whole counts: the 90 days to come, and the last 90 days forecast from those before."""
+    series = checkpointed(indexed_history(spark, tables_dir))
+    parts = {"future": C.forecast_counts(series, HORIZON), "holdout": C.forecast_counts(series.where(F.col("n") > HORIZON), HORIZON, window=1)}
+    future, holdout = (forecast.select("item_id", "timestamp", F.lit(part).alias("part"), *forecast.columns[2:]) for part, forecast in parts.items())
+    return future.union(holdout)
+
+
+def _candidate_forecast(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
+    models = M.fit_candidates(M.training_stats(indexed_history(spark, tables_dir), [0], HORIZON))
+    return M.closed_forecasts(models.where(F.col("model") == model), HORIZON).drop("model")
+
+
+def forecast_mean_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of every series by its mean."""
+    return _candidate_forecast(spark, tables_dir, "mean")
+
+
+def forecast_naive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of every series by its last value."""
+    return _candidate_forecast(spark, tables_dir, "naive")
+
+
+def forecast_seasonal_naive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of every series by its last week; series of less than a week have none."""
+    return _candidate_forecast(spark, tables_dir, "seasonal_naive")
+
+
+def forecast_drift_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of every series by the line through its first and last value; single days have none."""
+    return _candidate_forecast(spark, tables_dir, "drift")
+
+
+def forecast_ar1_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """90-day forecast of every series by a first-order autoregression, where that is stationary."""
+    return _candidate_forecast(spark, tables_dir, "ar1")
+
+
 def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the winners, load them back and forecast 90 days with quantiles, without retraining."""
     path = posixpath.join(job_dir(spark, "save_and_reload_models"), "models")
@@ -178,5 +277,5 @@ def global_ar_backtest_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auto_arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """90-day quantile forecast of every series from its own automatically chosen ARIMA(p, d, 0)."""
+    """90-day quantile forecast of every series from its own automatically chosen ARIMA, with a weekly season where it has one."""
     return A.auto_arima_forecast(indexed_history(spark, tables_dir), HORIZON)

@@ -25,7 +25,7 @@ ix AS (
 wins AS (SELECT unnest({windows}) AS w),
 tr AS (SELECT ix.*, w, n - 90 * w AS cut FROM ix, wins WHERE idx < n - 90 * w),
 st AS (
-  SELECT item_id, w, max(cut) AS T, avg(y) AS m, coalesce(stddev_samp(y), 0) AS sd,
+  SELECT item_id, w, max(cut) AS T, avg(y) AS m, stddev_pop(y) AS sd,
          max(CASE WHEN idx = cut - 1 THEN y END) AS yT, max(CASE WHEN idx = 0 THEN y END) AS y1,
          list(y ORDER BY idx) FILTER (WHERE idx >= cut - 7) AS lastweek,
          coalesce(sqrt(avg((y - lag1) * (y - lag1))), 0) AS naive_sd,
@@ -52,10 +52,9 @@ fc AS (
   FROM j WHERE T >= 2
   UNION ALL
   SELECT item_id, w, 'ar1', h, y,
-         CASE WHEN phi = 1 THEN yT + c * h ELSE c * (1 - pow(phi, h)) / (1 - phi) + pow(phi, h) * yT END,
-         sqrt(greatest(syy - sxy * sxy / sxx, 0) / (T - 1))
-           * sqrt(CASE WHEN phi * phi = 1 THEN h ELSE (1 - pow(phi * phi, h)) / (1 - phi * phi) END)
-  FROM j WHERE T >= 3 AND sxx > 0
+         c * (1 - pow(phi, h)) / (1 - phi) + pow(phi, h) * yT,
+         sqrt(greatest(syy - sxy * sxy / sxx, 0) / (T - 1)) * sqrt((1 - pow(phi * phi, h)) / (1 - phi * phi))
+  FROM j WHERE T >= 3 AND sxx > 0 AND abs(phi) < 1 - 1e-9
 ),
 scores AS (SELECT item_id, model, w, sqrt(avg((y - mean) * (y - mean))) AS rmse FROM fc GROUP BY item_id, model, w)
 """

@@ -6,9 +6,11 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sessioncast.operators import count_model as C
 from sessioncast.operators import forecast as M
 from sessioncast.operators import series as S
 from sessioncast.plans import forecasting as P
@@ -180,14 +182,129 @@ def test_auto_arima_orders(spark):
     for _ in range(599):
         ar.append(0.7 * ar[-1] + rng.gauss(0, 1))
         walk.append(walk[-1] + rng.gauss(0, 1))
-    import numpy as np
-
-    p, d, coef, _ = A.choose(np.array(ar))
-    assert d == 0 and p >= 1 and abs(coef[1] - 0.7) < 0.1
-    assert A.choose(np.array(walk))[1] == 1
+    order, coef, _ = A.choose(np.array(ar))
+    assert order.d == 0 and order.lags and abs(coef[1] - 0.7) < 0.1
+    assert A.choose(np.array(walk))[0].d == 1
     series = _series(spark, {"ar": ar, "walk": walk, "one": [3.0]})
     fc = A.auto_arima_forecast(series, 90).collect()
     assert len(fc) == 3 * 90
     for r in fc:
         qs = [r[M.level_column(l)] for l in M.LEVELS]
         assert qs == sorted(qs) and all(math.isfinite(q) for q in qs)
+
+
+def _arma(n: int, phi: float, theta: float, seed: int) -> np.ndarray:
+    e = np.random.default_rng(seed).normal(size=n + 1)
+    y = [0.0]
+    for t in range(1, n + 1):
+        y.append(phi * y[-1] + e[t] + theta * e[t - 1])
+    return np.array(y[1:])
+
+
+def test_moving_average_terms_are_recovered():
+    from sessioncast.operators import auto_arima as A
+
+    order, coef, sigma = A.choose(_arma(1500, 0.7, 0.4, 3))
+    assert (order.lags, order.errors, order.d, order.weekly) == ((1,), (1,), 0, 0)
+    assert abs(coef[1] - 0.7) < 0.06 and abs(coef[2] - 0.4) < 0.06 and abs(sigma - 1) < 0.05
+
+
+def test_weekly_season_beats_plain_autoregression():
+    from sessioncast.operators import auto_arima as A
+
+    week = np.tile([1, 5, 2, 8, 3, 9, 0.0], 70)
+    order, model, sigma = A.fit_series(week[:400], 3)
+    assert order.weekly == 1 and np.abs(model.path(403, 90) - week[400:490]).max() < 1e-9 and sigma < 1e-9
+    noisy = week + _arma(490, 0.5, 0, 4)
+    order, model, _ = A.fit_series(noisy[:400], 3)
+    x = np.column_stack([np.ones(393), *(noisy[7 - j : 400 - j] for j in range(1, 8))])
+    coef = np.linalg.lstsq(x, noisy[7:400], rcond=None)[0]
+    plain = [*noisy[:400]]
+    for _ in range(90):
+        plain.append(coef[0] + sum(c * plain[-j] for j, c in enumerate(coef[1:], 1)))
+    error = lambda path: np.sqrt(np.mean((np.asarray(path) - noisy[400:]) ** 2))
+    assert error(model.path(403, 90)) < error(plain[400:])
+
+
+def test_stored_models_move_on_without_training(spark):
+    from sessioncast.operators import auto_arima as A
+    from sessioncast.operators.recursive import Recursion, update_models
+
+    y = _arma(510, 0.6, 0.4, 9) + 3
+    whole = _series(spark, {"a": y.tolist(), "b": [1.0, 2, 3, 4, 5, 6, 7, 8, 9, 10], "unknown": [1.0]})
+    start = dt.date(2020, 1, 1)
+    fitted = A.fit_arima(whole.where("item_id = 'a' and idx < 500")).drop("orders")
+    closed = M.fit_candidates(M.training_stats(whole.where("item_id = 'b'").where("idx < 8").withColumn("n", F.lit(8)), [0], 90)).select(fitted.columns)
+    models = fitted.union(closed)
+    moved = {(r.item_id, r.model): r for r in update_models(models, whole).collect()}
+    _, reference, _ = A.fit_series(y[:500], start.toordinal())
+    fresh = Recursion(reference.weekdays, reference.lags, reference.errors).after(y, start.toordinal())
+    assert moved["a", "arima"].trained_through == start + dt.timedelta(days=509)
+    assert np.allclose(Recursion.from_params(moved["a", "arima"].params).path(1, 30), fresh.path(1, 30), atol=1e-6)
+    assert moved["b", "naive"].params == [10.0] and moved["b", "seasonal_naive"].params == [4.0, 5, 6, 7, 8, 9, 10]
+    assert moved["b", "drift"].params == [10.0, 1.0] and moved["b", "mean"].params == [4.5]
+    again = update_models(update_models(models, whole), whole).collect()
+    assert {(r.item_id, r.model): r for r in again} == moved
+    first = M.forecast_from_models(update_models(models, whole), 90).groupBy("item_id", "model").agg(F.min("timestamp").alias("day"), F.count("*").alias("n"))
+    assert {(r.item_id, r.day, r.n) for r in first.collect()} == {("a", start + dt.timedelta(days=510), 90), ("b", start + dt.timedelta(days=10), 90)}
+
+
+def test_each_kind_of_model_can_win(spark):
+    """Two coupled days per step favour ARIMA; short noisy copies of one weekly pattern favour the shared model."""
+    rng = np.random.default_rng(4)
+    weekly = [2, 2, 3, 6, 9, 4, 1.0]
+    data = {f"s{i}": [weekly[(t + i) % 7 if i > 40 else t % 7] * (1 + i % 3) + rng.normal(0, 1.5) for t in range(125)] for i in range(30)}
+    swing = [1.0, -1.0]
+    for _ in range(798):
+        swing.append(1.98 * math.cos(0.4) * swing[-1] - 0.98 * swing[-2] + rng.normal(0, 0.01))
+    series = _series(spark, data | {"swing": swing})
+    winners = {r.item_id: r for r in P.train_winners(series).collect()}
+    assert winners["swing"].model == "arima"
+    assert "global" in {winners[name].model for name in data}
+    assert len(winners) == 31
+
+
+def test_candidates_are_ranked_on_the_same_days(spark, tmp_path):
+    from sessioncast.sources.models import load_models
+
+    week = [1, 5, 2, 8, 3, 9, 0.0]
+    series = _series(spark, {"a": (week * 70)[:480], "b": (week[3:] + week[:3]) * 60, "short": [1.0] * 20})
+    ranked = {r.model: r for r in P.rank_candidates(series, str(tmp_path / "models")).collect()}
+    assert len(ranked) == 7 and {r.series for r in ranked.values()} == {2}
+    assert ranked["arima"].rmse < ranked["mean"].rmse / 10
+    assert all(r.rank == 1 + sum(o.rmse < r.rmse for o in ranked.values()) for r in ranked.values())
+    assert {r.item_id for r in load_models(spark, str(tmp_path / "models")).collect()} == {"a", "b", "short"}
+    assert P.rank_candidates(series.where("item_id = 'short'"), str(tmp_path / "none")).count() == 0
+
+
+def test_candidate_definitions_on_a_hand_computed_series(spark):
+    """y = 1, 3, 2, 6: mean 3 and spread sqrt(3.5); differences 2, -1, 4; drift 5/3 a day."""
+    models = M.fit_candidates(M.training_stats(_series(spark, {"s": [1, 3, 2, 6], "line": [1, 2, 3, 4]}), [0], 90))
+    rows = {(r.item_id, r.model, r.timestamp.day): r for r in M.closed_forecasts(models, 2).collect()}
+    z = M.Z_SCORES[0.9]
+    assert ("line", "ar1", 5) not in rows  # its slope is 1
+    expected = {"mean": (3, math.sqrt(3.5 * 1.25)), "naive": (6, math.sqrt(7 * 2)), "drift": (6 + 10 / 3, math.sqrt((7 - 25 / 9) * 2 * (1 + 2 / 3)))}
+    for model, (mean, se) in expected.items():
+        row = rows["s", model, 6]
+        assert abs(row["mean"] - mean) < 1e-9 and abs(row.q90 - mean - z * se) < 1e-9
+    # Least squares of 3, 2, 6 on 1, 3, 2: slope -1/2, constant 14/3, squared residuals 49/6.
+    row = rows["s", "ar1", 6]
+    second = 14 / 3 - 0.5 * (14 / 3 - 0.5 * 6)
+    assert abs(row["mean"] - second) < 1e-9 and abs(row.q90 - second - z * math.sqrt(49 / 18 * 1.25)) < 1e-9
+
+
+def test_counts_are_whole_and_cover_later_days(spark):
+    rng = np.random.default_rng(2)
+    data = {f"s{i}": rng.negative_binomial(3, 3 / (3 + 0.3 * 1.25**i), 400).astype(float).tolist() for i in range(16)}
+    series = _series(spark, data | {"one": [2.0], "zeros": [0.0] * 200})
+    forecast = C.forecast_counts(series, 90, window=1).toPandas()
+    columns = [M.level_column(level) for level in M.LEVELS]
+    values = forecast[columns].to_numpy()
+    assert (values >= 0).all() and (values == values.round()).all() and (np.diff(values) >= 0).all() and np.isfinite(forecast["mean"]).all()
+    actual = forecast.merge(series.toPandas(), left_on=["item_id", "timestamp"], right_on=["item_id", "date"])
+    for level, name in zip(M.LEVELS, columns, strict=True):
+        assert (actual["y"] < actual[name]).mean() <= level + 0.1 and (actual["y"] <= actual[name]).mean() >= level - 0.1
+    assert C.forecast_counts(series, 90).groupBy("item_id").count().where("count = 90").count() == 18
+    short = C.forecast_counts(series.where("item_id = 'one'"), 90).collect()
+    assert len(short) == 90 and {r["mean"] for r in short} == {2.0}
+    assert C.forecast_counts(series.limit(0), 90).count() == 0
