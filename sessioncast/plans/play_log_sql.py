@@ -99,3 +99,12 @@ SELECT v.line_id, v.file_name, v.played_at, m.watermark,
        (epoch_us(m.watermark) - epoch_us(v.played_at)) / 1e6 AS lateness_seconds
 FROM valid v JOIN marks m USING (received_at) WHERE v.played_at < m.watermark
 """
+
+REPAIR_QUOTED_PLAY_LINES_SQL = r"""
+WITH parts AS (
+  SELECT line_id, file_name, line_no, string_split(regexp_replace(line, '\r\z', ''), chr(9)) AS f FROM play_lines
+)
+SELECT line_id, file_name, line_no, nullif(f[1], '') AS user_id, nullif(f[2], '') AS timestamp, nullif(f[3], '') AS artist_id,
+       nullif(f[4], '') AS artist_name, nullif(f[5], '') AS track_id, nullif(f[6], '') AS track_name
+FROM parts WHERE len(list_filter(f[1:6], lambda x: starts_with(x, '"'))) > 0
+"""

@@ -31,6 +31,11 @@ def valid_plays(plays: DataFrame, user: str = "user_id", time_text: str = "times
     )
 
 
+def with_play_day(plays: DataFrame) -> DataFrame:
+    """Valid plays with the UTC ``day`` on which they were heard."""
+    return plays.withColumn("day", utc_date_of_seconds(epoch_seconds(parse_iso_instant("timestamp"))))
+
+
 def invalid_reason(user: str = "user_id", time_text: str = "timestamp") -> F.Column:
     """Why a play row is not valid: null_user, null_time, bad_time, or null when valid."""
     return (

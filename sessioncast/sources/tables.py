@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -42,6 +45,25 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return posixpath.join(base, uuid.uuid4().hex) if fresh else base
 
 
+def standing_dir(spark: SparkSession, job: str, tables_dir: str, origin: DataFrame) -> str:
+    """Folder of a job's standing tables for one tables folder.
+
+    The tables grew out of ``origin``; if its rows change, the job gets another folder and starts afresh.
+    """
+    found = origin.agg(F.count("*"), F.sum(F.xxhash64(*origin.columns).cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(f"{tables_dir.rstrip('/')} {tuple(found)}".encode()).hexdigest()[:16]
+    return posixpath.join(job_dir(spark, job), name)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``; one whose first writing was cut off does not count."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised in the shared checkpoint folder, its lineage cut.
 

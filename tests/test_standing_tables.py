@@ -45,3 +45,59 @@ def test_merging_rewrites_only_changed_months(spark, tmp_path):
     assert rows == [stored[0], ("a", dt.date(2020, 2, 5), 9), ("b", dt.date(2020, 2, 6), 3), stored[3], ("c", dt.date(2020, 2, 7), 1)]
     merge_daily_counts(fresh, table, "series_id", "number_of_sessions")
     assert files() == merged
+
+
+def test_repaired_lines_match_sql_and_replace_stored_rows(spark):
+    from sessioncast.plans import play_log, play_log_sql
+    from tests.conftest import assert_same_rows, data_dir, duck
+
+    for scale in ("sf0.01", "odd"):
+        tables = data_dir(scale)
+        for _ in range(2):  # the second run finds nothing left to replace
+            assert_same_rows(play_log.repair_quoted_play_lines(spark, tables), duck(tables), play_log_sql.REPAIR_QUOTED_PLAY_LINES_SQL)
+
+
+def test_replacing_plays_rewrites_only_their_days(spark, tmp_path):
+    """Made-up lines: one has a field that opens with a quote, two others hold quotes that change nothing."""
+    from sessioncast.sources import play_table as PT
+    from sessioncast.sources.play_lines import LINE_COLUMNS, misread_lines, parse_play_lines
+
+    texts = ['a\tt\tx\t"Open\ty\tz\textra\r', 'b\tt\tx\tSay "hi"\ty\tz', "c\tt", "", 'd\tt\tx\tn\ty\tz\t"seventh"']
+    rows = [(i, "f", i, dt.date(2024, 7, 1 + i % 3), text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, f"line_id long, file_name string, line_no long, {PT.DAY} date, line string")
+    table = str(tmp_path / "plays")
+    columns = (PT.DAY, *LINE_COLUMNS)
+    PT.write_days(parse_play_lines(lines, columns), table)
+    stored = {row.line_id: row for row in spark.read.parquet(table).collect()}
+    repaired = misread_lines(lines, columns)
+    assert [(r.line_id, r.artist_name, r.track_id, r.track_name) for r in repaired.collect()] == [(0, '"Open', "y", "z")]
+    assert PT.replace_plays(repaired, table) == [dt.date(2024, 7, 1)]
+    after = {row.line_id: row for row in spark.read.parquet(table).collect()}
+    assert after[0].artist_name == '"Open' and {**after, 0: None} == {**stored, 0: None}
+    assert PT.replace_plays(repaired, table) == []
+
+
+def test_nightly_update_matches_a_full_recount(spark):
+    import posixpath
+
+    from sessioncast.plans import play_log
+    from sessioncast.plans.play_sessions import daily_sessions_all_users
+    from sessioncast.sources.play_lines import parse_play_lines
+    from sessioncast.sources.tables import read_table, standing_dir
+    from tests.conftest import data_dir
+
+    for scale in ("sf0.01", "odd"):
+        tables = data_dir(scale)
+        plays = read_table(spark, tables, "plays")
+        every = plays.unionByName(parse_play_lines(read_table(spark, tables, "play_lines"), ()))
+        before = {(r.user_id, r.date): r.number_of_sessions for r in daily_sessions_all_users(spark, tables).collect()}
+        after = {(r.user_id, r.date): r.number_of_sessions for r in play_log.daily_counts(every).collect()}
+        expected = {(*key, before.get(key), n) for key, n in after.items() if before.get(key) != n}
+        folder = standing_dir(spark, "nightly_play_log", tables, plays)
+        sizes = []
+        for _ in range(2):
+            assert {tuple(row) for row in play_log.nightly_play_log_update(spark, tables).collect()} == expected
+            sizes.append([spark.read.parquet(posixpath.join(folder, name)).count() for name in ("plays", "quarantine", "daily_sessions")])
+        counts = spark.read.parquet(posixpath.join(folder, "daily_sessions"))
+        assert {(r.user_id, r.date): r.number_of_sessions for r in counts.collect()} == after
+        assert sizes[0] == sizes[1]
