@@ -194,7 +194,7 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
                 ids, starts = zip(*map(bpe.encode, part["text"]), strict=True)
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "starts": [s.astype(np.int32) for s in starts]})
 
-    return _texts(docs).mapInPandas(encode, "doc_id long, ids binary, starts array<int>")
+    return _texts(docs).mapInPandas(encode, "doc_id string, ids binary, starts array<int>").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -216,4 +216,5 @@ def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # pandas would turn ids into inexact floats where one is null, so they travel as text.
+    return docs.select(F.col("doc_id").cast("long").cast("string"), F.coalesce("text", F.lit("")).alias("text"))

@@ -86,13 +86,13 @@ def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
                 doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), fingerprints.to_text(own), fingerprints.to_text(changed),
                 fingerprints.resemblance(own, changed), fingerprints.resemblance(own, of(following)),
             ))
-        return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+        return pd.DataFrame(out, columns=names)
 
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    schema = "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     names = [column.split()[0] for column in schema.split(", ")]
     docs = read_table(spark, tables_dir, "documents")
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-    return neighbours.with_next(docs, compare, schema, partitions)
+    return neighbours.with_next(docs, compare, schema, partitions).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _fold(folds: int) -> F.Column:
@@ -124,7 +124,8 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credential candidates in all documents, masked, with the forest's verdict."""
     found = credentials.find_secrets(read_table(spark, tables_dir, "documents"))
-    masked = F.concat(F.left("candidate", F.lit(4)), F.lit("..."))
+    shown = F.least(F.lit(4), F.floor(F.length("candidate") / 4)).cast("int")  # at most a quarter
+    masked = F.concat(F.left("candidate", shown), F.lit("..."))
     return found.select("doc_id", "start", "length", masked.alias("masked"), "score", "is_secret")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def with_next(docs: DataFrame, apply: Callable[[pd.DataFrame], pd.DataFrame], schema: str, partitions: int) -> DataFrame:
-    """``apply`` gets doc_id, text and next_text (after the last row, the first row's), 200 rows at a time.
+    """``apply`` gets doc_id (as text, so that none becomes an inexact float), text and next_text (after the last row, the first row's), 200 rows at a time.
 
     Rows are in order of doc_id (nulls first), equal ids in order of their texts; null texts are empty.
     The table is cut into ranges at ids that it holds. The row at a cut also goes to the range before,
@@ -46,4 +46,4 @@ def with_next(docs: DataFrame, apply: Callable[[pd.DataFrame], pd.DataFrame], sc
                     yield apply(shown[["doc_id", "text", "next_text"]])
 
     dealt = dealt.repartition(len(cuts) + 1, "part").sortWithinPartitions("part", "ahead", "doc_id", "text")
-    return dealt.mapInPandas(pairs, schema)
+    return dealt.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(pairs, schema)

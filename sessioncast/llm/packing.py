@@ -103,13 +103,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id:
                     n = len(ids) // 4
                     rows.append((doc_id, piece, start, n, zlib.crc32(ids), task, seen[n], *([ids] if with_ids else [])))
                     seen[n] += 1
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids binary" * with_ids
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids binary" * with_ids
     names = [column.split()[0] for column in schema.split(", ")]
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, schema)
+    # pandas would turn ids into inexact floats where one is null, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(cut, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_two_fit(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:

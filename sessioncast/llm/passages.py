@@ -19,14 +19,14 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from sessioncast.llm.buckets import bucket_slices, digits, round_bits, split_further
 from sessioncast.llm.suffix_array import spread, suffix_arrays
 from sessioncast.sources.tables import job_dir
 
 WINDOW, GRAM, SIDE = 50, 24, 13
-PORTION = 2_000_000  # bytes that a task looks at together
-SORTED_AT_ONCE = 1_500_000
+PORTION = 1_000_000  # bytes that a task looks at together
+SORTED_AT_ONCE = 750_000
 CROWD = 20_000  # open runs of one gram that are still sorted together
 SHARES = 32  # into which the places of a common window are dealt
 LOW = np.uint64(0xFFFFFFFF)
@@ -44,7 +44,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def find_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """The runs of documents that lie one after the other: document, first window (in ``data``), number
     of windows, distance to the gram, hash of the gram, and hash of the whole run."""
-    none = {name: np.zeros(0, np.int64) for name in ("doc", "first", "n", "at", "gram", "whole")}
+    none = {name: np.zeros(0, np.uint64 if name in ("gram", "whole") else np.int64) for name in ("doc", "first", "n", "at", "gram", "whole")}
     if len(data) < WINDOW:
         return none
     hashes = {1: mixed(data.astype(np.uint64) + np.uint64(1))}
@@ -102,8 +102,40 @@ def unpacked(rows: pd.DataFrame, **kinds: type) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()]
 
 
-def packed_runs(texts: DataFrame, buckets: int) -> DataFrame:
+#: Runs as they are sent: how many each document has, and what tells them apart.
+PACKED = {"docs": np.int64, "marks": np.uint32, "counts": np.uint32, "gram": np.uint32, "whole": np.uint32, "whole_high": np.uint16, "first": np.uint16, "first_high": np.uint32, "shape": np.uint16}
+
+
+def pack_by_bucket(bucket: np.ndarray, doc: np.ndarray, mark: np.ndarray, runs: list[np.ndarray]) -> list[dict]:
+    """A row for each bucket with runs. ``runs`` holds the columns of ``PACKED`` from the fourth on."""
+    order = np.lexsort((mark, doc, bucket))
+    bucket, doc, mark, runs = bucket[order], doc[order], mark[order], [column[order] for column in runs]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]))[: len(doc)]
+    rows = []
+    for k, own in bucket_slices(bucket):
+        new[own.start] = True
+        heads = np.flatnonzero(new[own]) + own.start
+        columns = [doc[heads], mark[heads], np.diff(np.append(heads, own.stop)), *(column[own] for column in runs)]
+        rows.append({"bucket": k, **{name: column.astype(kind).tobytes() for (name, kind), column in zip(PACKED.items(), columns, strict=True)}, **dict.fromkeys(COVERED, b"")})
+    return rows
+
+
+def split_runs(rows: pd.DataFrame, bits: int, nth: int) -> pd.DataFrame:
+    """Sends the runs in ``rows`` on to the buckets of the next round. What is covered goes along."""
+    docs, marks, counts, *runs = unpacked(rows, **PACKED)
+    sizes = rows["gram"].str.len().to_numpy() // 4
+    bucket = np.repeat(rows["bucket"].to_numpy(np.int64) << bits, sizes) + digits(runs[0], bits, nth)
+    out = pack_by_bucket(bucket, np.repeat(docs, counts), np.repeat(marks, counts), runs)
+    known = rows[rows[COVERED[0]].str.len() > 0]
+    if len(known):
+        covered = merged(*unpacked(known, **dict.fromkeys(COVERED, np.int64)))
+        out.append({"bucket": int(known["bucket"].iloc[0]) << bits, **dict.fromkeys(PACKED, b""), **covered})
+    return pd.DataFrame(out, columns=rows.columns)
+
+
+def packed_runs(texts: DataFrame, rounds: list[int]) -> DataFrame:
     """Runs by the bucket of their gram. Those covered within a portion of documents are settled at once."""
+    first_bits = rounds[0]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -126,32 +158,21 @@ def packed_runs(texts: DataFrame, buckets: int) -> DataFrame:
         order, covered, _ = settle(runs["gram"], runs["whole"], ids[runs["doc"]])
         done, left = order[covered], np.sort(order[~covered])
         doc, first, n, at, gram, whole = (runs[name][left] for name in ("doc", "first", "n", "at", "gram", "whole"))
-        bucket = (gram % np.uint64(buckets)).astype(np.int64)
-        by_bucket = np.argsort(bucket, kind="stable")
-        rows = []
-        for k, own in enumerate(np.split(by_bucket, np.searchsorted(bucket[by_bucket], np.arange(1, buckets)))):
-            counts = np.bincount(doc[own], minlength=len(held))
-            used = counts > 0
-            rows.append({
-                "bucket": k, "docs": ids[used].tobytes(), "marks": marks[used].astype(np.uint32).tobytes(), "counts": counts[used].astype(np.uint32).tobytes(),
-                "gram": (gram[own] >> np.uint64(32)).astype(np.uint32).tobytes(), "whole": (whole[own] & LOW).astype(np.uint32).tobytes(),
-                "whole_high": (whole[own] >> np.uint64(48)).astype(np.uint16).tobytes(), "first": (first[own] & 0xFFFF).astype(np.uint16).tobytes(),
-                "first_high": (first[own] >> 16).astype(np.uint32).tobytes(), "shape": (n[own] * 32 + at[own]).astype(np.uint16).tobytes(),
-                **dict.fromkeys(COVERED, b""),
-            })
-        rows[int(marks[0]) % buckets] |= merged(ids[runs["doc"][done]], marks[runs["doc"][done]], runs["first"][done], runs["n"][done])
-        return pd.DataFrame(rows)
-
-    fields = ("docs", "marks", "counts", "gram", "whole", "whole_high", "first", "first_high", "shape", *COVERED)
-    return texts.mapInPandas(pack, "bucket int, " + ", ".join(f"{name} binary" for name in fields))
+        sent = [gram >> np.uint64(32), whole & LOW, whole >> np.uint64(48), first & 0xFFFF, first >> 16, n * 32 + at]
+        rows = pack_by_bucket((gram & np.uint64((1 << first_bits) - 1)).astype(np.int64), ids[doc], marks[doc], sent)
+        if len(done):
+            covered = merged(ids[runs["doc"][done]], marks[runs["doc"][done]], runs["first"][done], runs["n"][done])
+            rows.append({"bucket": int(marks[0]) % (1 << first_bits), **dict.fromkeys(PACKED, b""), **covered})
+        return pd.DataFrame(rows, columns=["bucket", *PACKED, *COVERED])
+
+    rows = texts.mapInPandas(pack, "bucket long, " + ", ".join(f"{name} binary" for name in (*PACKED, *COVERED)))
+    return split_further(rows, rounds, split_runs)
 
 
 def settle_bucket(rows: pd.DataFrame, crowd: int = CROWD) -> pd.DataFrame:
     """Covered windows, and the runs that are still open, with ``at`` not null; ``crowded`` if more than
     ``crowd`` of them share a gram."""
-    docs, marks, counts, gram, low, high, first, first_high, shape = unpacked(
-        rows, docs=np.int64, marks=np.uint32, counts=np.uint32, gram=np.uint32, whole=np.uint32, whole_high=np.uint16, first=np.uint16, first_high=np.uint32, shape=np.uint16
-    )
+    docs, marks, counts, gram, low, high, first, first_high, shape = unpacked(rows, **PACKED)
     order, covered, still_open = settle(gram, low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(docs, counts))
     doc, mark = np.repeat(docs, counts)[order], np.repeat(marks, counts)[order].astype(np.int64)
     first, n, at = first[order] + (first_high[order].astype(np.int64) << 16), shape[order] >> 5, shape[order] & 31
@@ -183,7 +204,7 @@ def open_texts(texts: DataFrame, runs: DataFrame, buckets: int) -> DataFrame:
                     for start, end, key in ((first, middle, data[gram - SIDE : gram + GRAM]), (middle, first + n, data[gram : gram + GRAM + SIDE])):
                         if end > start:
                             name = hashlib.blake2b(key, digest_size=8).digest()
-                            rows.append((name[0] + 256 * name[1], name, doc_id, mark, start, data[start : end - 1 + WINDOW]))
+                            rows.append((int.from_bytes(name[:4], "little"), name, doc_id, mark, start, data[start : end - 1 + WINDOW]))
             if rows:
                 out = pd.DataFrame(rows, columns=["bucket", "key", "doc_id", "mark", "first", "text"])
                 out["bucket"] %= buckets
@@ -193,7 +214,7 @@ def open_texts(texts: DataFrame, runs: DataFrame, buckets: int) -> DataFrame:
                 )
 
     found = runs.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("first", "n", "at")).alias("runs"))
-    schema = "bucket int, doc_id binary, mark binary, first binary, n binary, key binary, text binary"
+    schema = "bucket long, doc_id binary, mark binary, first binary, n binary, key binary, text binary"
     return texts.join(found, ["doc_id", "mark"]).mapInPandas(cut, schema)
 
 
@@ -276,9 +297,11 @@ def remove_windows(data: bytes, firsts: np.ndarray, counts: np.ndarray) -> tuple
     return np.frombuffer(data, np.uint8)[~removed].tobytes(), int(removed.sum()), spans
 
 
-def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
+    With ``as_text``, ``kept`` is text; characters that were cut in two are left out of it.
+
     Each byte goes that lies in a string of 50 bytes which a document with a smaller doc_id holds too.
     Null texts are empty. Rows without doc_id stay whole and are not compared. Rows that repeat a doc_id
     do not count as earlier than each other. Other columns stay; those of the four names are replaced.
@@ -288,31 +311,28 @@ def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.crc32(text).alias("mark"), text.alias("text"))
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), characters // 20_000_000)
+    rounds = round_bits(int(spark.conf.get("spark.sql.shuffle.partitions")), characters)
     table = job_dir(spark, "passage_runs", fresh=True)
-    packed_runs(texts.select("doc_id", "text"), buckets).groupBy("bucket").applyInPandas(lambda rows: settle_bucket(rows, crowd), RUNS).write.parquet(table)
+    packed_runs(texts.select("doc_id", "text"), rounds).groupBy("bucket").applyInPandas(lambda rows: settle_bucket(rows, crowd), RUNS).write.parquet(table)
     runs = spark.read.parquet(table)
-    compared = open_texts(texts, runs.where("at is not null and not crowded"), buckets).groupBy("bucket").applyInPandas(compare_bucket, "doc_id long, mark long, first long, n long")
+    compared = open_texts(texts, runs.where("at is not null and not crowded"), 1 << sum(rounds)).groupBy("bucket").applyInPandas(compare_bucket, "doc_id long, mark long, first long, n long")
     crowded = runs.where("crowded")
     if not crowded.isEmpty():
         compared = compared.union(compare_windows(texts, crowded))
     covered = runs.where("at is null").drop("at", "crowded").union(compared).groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(F.collect_list("first").alias("_first"), F.collect_list("n").alias("_n"))
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def remove(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, firsts, counts in parts:
             rows = []
             for text, first, n in zip(texts, firsts, counts, strict=True):
                 data = text.encode("utf-8", "surrogatepass")
-                rows.append((data, len(data), 0, 0) if first is None else (lambda kept, removed, spans, size=len(data): (kept, size, removed, spans))(*remove_windows(data, first, n)))
+                kept, removed, spans = (data, 0, 0) if first is None else remove_windows(data, first, n)
+                rows.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), removed, spans))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.withColumn("_id", F.col("doc_id").cast("long")).join(covered, (F.col("_id") == F.col("_doc")) & (F.crc32(text) == F.col("_mark")), "left")
-    parts = {name: F.col("_parts")[name] for name in ("kept", "n_bytes", "n_removed", "n_spans")}
-    return joined.withColumn("_parts", remove(text, "_first", "_n")).withColumns(parts).drop("_id", "_doc", "_mark", "_first", "_n", "_parts")
-
-
-@F.pandas_udf(StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """The text of UTF-8 bytes; characters that were cut in two are left out."""
-    return kept.map(lambda data: None if data is None else data.decode("utf-8", "ignore"))
+    names = ("kept", "n_bytes", "n_removed", "n_spans")
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in names))  # no column of the input can clash
+    rows = docs.select(whole.alias("row"), F.col("doc_id").cast("long").alias("id"), F.crc32(text).alias("mark"), text.alias("whole_text"))
+    joined = rows.join(covered, (F.col("id") == F.col("_doc")) & (rows["mark"] == F.col("_mark")), "left")
+    return joined.select("row", remove("whole_text", "_first", "_n").alias("parts")).select("row.*", *(F.col(f"parts.{name}") for name in names))

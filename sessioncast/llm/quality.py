@@ -55,9 +55,10 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "statistics": [text_statistics(text) for text in batch["text"]]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # pandas would turn ids into inexact floats where one is null, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     table = job_dir(docs.sparkSession, "text_statistics", fresh=True)
-    texts.mapInPandas(describe, "doc_id long, statistics array<double>").write.parquet(table)
+    texts.mapInPandas(describe, "doc_id string, statistics array<double>").withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(table)
     return docs.sparkSession.read.parquet(table)
 
 
@@ -121,7 +122,15 @@ def fit_quality(labelled: DataFrame, ridge: float = 1e-3, width: float = 3.0, se
             total += features.T @ np.column_stack([features, batch["label"]])
         yield pd.DataFrame({"total": [total.ravel()]})
 
-    fitted = labelled.where("not calibrates").repartition(16).mapInPandas(sums, "total array<double>")
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((FEATURES + 1) * (FEATURES + 2))
+        for batch in batches:
+            for part in batch["total"]:
+                total += part
+        yield pd.DataFrame({"total": [total]})
+
+    summed = labelled.where("not calibrates").mapInPandas(sums, "total array<double>")
+    fitted = summed.repartition(16).mapInPandas(merge, "total array<double>")
     total = np.zeros((FEATURES + 1) * (FEATURES + 2))
     for row in fitted.toLocalIterator():  # one row of fixed size for each of 16 partitions
         total += np.array(row["total"])

@@ -7,7 +7,8 @@ boundary where the lists become cheaper than the pairs. Links are verified on th
 
 Large groups of near copies would fill the lists with pairs. So each set is first compared with the
 set under its keys that has most in common with all others, as an original has with its copies. Only
-sets that are still apart then meet in full.
+sets that are still apart then meet in full, each pair once, under its first common shingle, and only if
+short sketches of both do not already show that they differ too much.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessioncast.llm.buckets import bucket_slices, digits, round_bits, split_further
 from sessioncast.llm.components import connected_components
 from sessioncast.llm.memory import Recent, worker_state
 from sessioncast.sources.tables import checkpointed, job_dir
@@ -27,6 +29,7 @@ from sessioncast.sources.tables import checkpointed, job_dir
 WORDS = 5
 PERCENT = 75
 PORTION = 1_000_000  # shingles that a task packs at a time
+SKETCH_BITS = 4096
 
 
 def word_hash(word: bytes) -> int:
@@ -53,8 +56,45 @@ def set_id(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def packed(docs: DataFrame, buckets: int) -> DataFrame:
+#: Hashes as they are sent: how many each set has, the upper half of each, and those known to be repeated.
+PACKED = {"owners": np.int64, "counts": np.uint32, "hashes": np.uint32, "shared": np.uint32}
+COLUMNS = ("bucket", *PACKED, "doc_ids", "sizes", "ids", "known")
+
+
+def pack_by_bucket(bucket: np.ndarray, owner: np.ndarray, hashes: np.ndarray, of_shared: np.ndarray, shared: np.ndarray) -> dict[int, dict]:
+    """A row for each bucket that has hashes."""
+    rows: dict[int, dict] = {}
+
+    def row(k: int) -> dict:
+        return rows.setdefault(k, {"bucket": k, **dict.fromkeys((*PACKED, "known"), b""), "doc_ids": [], "sizes": [], "ids": []})
+
+    order = np.lexsort((owner, bucket))
+    bucket, owner, hashes = bucket[order], owner[order], hashes[order]
+    new = np.append(True, owner[1:] != owner[:-1])[: len(owner)]
+    for k, own in bucket_slices(bucket):
+        new[own.start] = True
+        heads = np.flatnonzero(new[own]) + own.start
+        counts = np.diff(np.append(heads, own.stop)).astype(np.uint32)
+        row(k).update(owners=owner[heads].tobytes(), counts=counts.tobytes(), hashes=hashes[own].astype(np.uint32).tobytes())
+    order = np.argsort(of_shared, kind="stable")
+    for k, own in bucket_slices(of_shared[order]):
+        row(k)["shared"] = shared[order[own]].astype(np.uint32).tobytes()
+    return rows
+
+
+def split_hashes(rows: pd.DataFrame, bits: int, nth: int) -> pd.DataFrame:
+    """Sends the hashes in ``rows`` on to the buckets of the next round. Rows of documents go along."""
+    owners, counts, hashes, shared = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in PACKED.items())
+    before = [np.repeat(rows["bucket"].to_numpy(np.int64) << bits, rows[name].str.len().to_numpy() // 4) for name in ("hashes", "shared")]
+    out = pack_by_bucket(before[0] + digits(hashes, bits, nth), np.repeat(owners, counts), hashes, before[1] + digits(shared, bits, nth), shared)
+    others = rows[rows["known"].str.len() > 0]
+    carried = others.assign(bucket=others["bucket"] * (1 << bits), **{name: b"" for name in PACKED})
+    return pd.concat([pd.DataFrame([*out.values()], columns=COLUMNS), carried[[*COLUMNS]]])
+
+
+def packed(docs: DataFrame, rounds: list[int]) -> DataFrame:
     """Hashes of all sets by bucket, packed, and a row for each document in one of the buckets."""
+    mask = np.uint64((1 << rounds[0]) - 1)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         described, sets, n = [], {}, 0
@@ -85,22 +125,14 @@ def packed(docs: DataFrame, buckets: int) -> DataFrame:
         known = np.bincount(owner[repeated], minlength=len(sets))
         shared = ordered[np.append(same, False)[: len(hashes)] & ~np.append(False, same)[: len(hashes)]]
         single, of_single = hashes[~repeated], owner[~repeated]
-        rows = []
-        for bucket in range(buckets):
-            own = single % buckets == bucket
-            counts = np.bincount(of_single[own], minlength=len(sets)).astype(np.uint32)
-            rows.append({
-                "bucket": bucket, "owners": owners[counts > 0].tobytes(), "counts": counts[counts > 0].tobytes(),
-                "hashes": (single[own] >> np.uint64(32)).astype(np.uint32).tobytes(), "shared": (shared[shared % buckets == bucket] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                "doc_ids": [], "sizes": [], "ids": [], "known": b"",
-            })
+        rows = pack_by_bucket((single & mask).astype(np.int64), owners[of_single], single >> np.uint64(32), (shared & mask).astype(np.int64), shared >> np.uint64(32))
         ids, sizes, names = zip(*described, strict=True)
-        rows[int(owners[0]) % buckets] |= {"doc_ids": list(ids), "sizes": list(sizes), "ids": list(names), "known": np.column_stack([owners, known]).astype(np.int64).tobytes()}
-        return pd.DataFrame(rows)
+        about = {"bucket": int(owners[0]) & int(mask), **dict.fromkeys(PACKED, b""), "doc_ids": list(ids), "sizes": list(sizes), "ids": list(names), "known": np.column_stack([owners, known]).astype(np.int64).tobytes()}
+        return pd.DataFrame([*rows.values(), about], columns=COLUMNS)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = "bucket int, owners binary, counts binary, hashes binary, shared binary, doc_ids array<long>, sizes array<int>, ids array<long>, known binary"
-    return texts.where("doc_id is not null").mapInPandas(pack, schema)
+    schema = "bucket long, owners binary, counts binary, hashes binary, shared binary, doc_ids array<long>, sizes array<int>, ids array<long>, known binary"
+    return split_further(texts.where("doc_id is not null").mapInPandas(pack, schema), rounds, split_hashes)
 
 
 def count_repeats(rows: pd.DataFrame) -> pd.DataFrame:
@@ -132,8 +164,17 @@ def prefix_length(n: Column, share: int = 1) -> Column:
     return (n - F.ceil(n * PERCENT / 100) + share).cast("int")
 
 
-def keyed(sets: DataFrame) -> DataFrame:
-    """Keys under which similar sets meet, and whether each is a list of single shingles.
+def difference_sketch(values: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` remainders, whether an odd number of hashes has it, as 64-bit integers.
+
+    Two sketches differ in at most as many bits as the sets have different elements.
+    """
+    odd = np.bincount((values % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def ranked_sets(sets: DataFrame) -> DataFrame:
+    """Sets (id, n, hashes) that can be similar to another one, with their rarest shingles in ``rare``, rarest first.
 
     ``shared`` counts a set's shingles that another set has, and ``common`` is how many sets have one on
     average: the text that near copies were made from has the most in common with them.
@@ -144,7 +185,16 @@ def keyed(sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("sets", "hash"))).alias("ranked"), F.count_if(F.col("sets") > 1).alias("shared"), F.avg("sets").alias("common")
     )
     ranked = ranked.where(F.col("shared") * 100 >= F.col("n") * PERCENT)
-    ranked = checkpointed(ranked.select("id", "n", "shared", "common", F.slice("ranked", 1, prefix_length(F.col("n"), 2)).alias("rare")))
+    return checkpointed(ranked.select("id", "n", "shared", "common", F.slice("ranked", 1, prefix_length(F.col("n"), 2)).alias("rare")))
+
+
+def listed_shingles() -> Column:
+    """Those shingles of a ranked set of which any similar set has at least one in its own list."""
+    return F.filter(F.slice("rare", 1, prefix_length(F.col("n"))), lambda x: x["sets"] > 1)["hash"]
+
+
+def keyed(ranked: DataFrame) -> DataFrame:
+    """Keys under which similar sets meet, and whether each is a list of single shingles."""
     # The cost of pairs of shingles, and of scanning the lists of single ones, by doubling size.
     length = F.size("rare")
     costs = ranked.groupBy(F.floor(F.log2("n")).alias("band")).agg(
@@ -153,11 +203,10 @@ def keyed(sets: DataFrame) -> DataFrame:
     boundary = 2 ** next((row["band"] for row in costs if row["pairs"] > row["lists"]), 40)
     hashes = F.filter(F.col("rare"), lambda x: x["sets"] > 1)["hash"]
     pairs = F.flatten(F.transform(hashes, lambda x, i: F.transform(F.slice(hashes, i + 2, length), lambda y: F.xxhash64(x, y))))
-    single = F.filter(F.slice("rare", 1, prefix_length(F.col("n"))), lambda x: x["sets"] > 1)["hash"]
     about = ("id", "n", "shared", "common")
     light = ranked.where(F.col("n") < boundary).select(*about, F.explode(pairs).alias("key"), F.lit(False).alias("listed"))
-    heavy = ranked.where(F.col("n") * 100 >= boundary * PERCENT).select(*about, F.explode(single).alias("key"), F.lit(True).alias("listed"))
-    return light.union(heavy).withColumn("heavy", F.col("n") >= boundary)
+    heavy = ranked.where(F.col("n") * 100 >= boundary * PERCENT).select(*about, F.explode(listed_shingles()).alias("key"), F.lit(True).alias("listed"))
+    return light.union(heavy)
 
 
 def possible(a: str, b: str) -> Column:
@@ -193,22 +242,33 @@ def still_apart(keys: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(apart, ["listed", "key"])
 
 
+def remaining_pairs(ranked: DataFrame, sets: DataFrame, apart: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in ``apart`` that may be similar and are in different groups, each once."""
+    members = ranked.join(apart.select("id").distinct(), "id").join(sets.select("id", "sketch"), "id")
+    held = members.select("id", "n", "shared", "sketch", listed_shingles().alias("list"))
+    lists = still_apart(held.select("*", F.explode("list").alias("key"), F.lit(True).alias("listed")), links)
+    fields = ("id", "n", "shared", "sketch", "list", "group", "main")
+    x, y = (lists.select("key", *(F.col(c).alias(f"{c}_{side}") for c in fields)) for side in "xy")
+    different = F.aggregate(F.zip_with("sketch_x", "sketch_y", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    # Of two groups one is not the main group under the key, so members of that one never meet each other.
+    rest = x.join(y.where("group_y <> main_y"), "key").where(
+        ((F.col("group_x") == F.col("main_x")) | (F.col("id_x") < F.col("id_y"))) & (F.col("group_x") != F.col("group_y")) & possible("x", "y")
+        & (F.get(F.array_intersect("list_x", "list_y"), 0) == F.col("key"))
+        & (different * (100 + PERCENT) <= (F.col("n_x") + F.col("n_y")) * (100 - PERCENT))
+    )
+    return rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct()
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of all sets (id, n, hashes) that are similar to another one."""
-    keys = checkpointed(keyed(sets))
+    """``id`` and ``component`` of all sets (id, n, hashes, sketch) that are similar to another one."""
+    ranked = ranked_sets(sets)
+    keys = checkpointed(keyed(ranked))
     # Of the hubs it can be similar to, each set is compared with the most common one and with the one it
     # shares most keys with. Then one such pair is tried for every two groups that still meet.
     links = checkpointed(verified(hub_pairs(keys.withColumn("group", F.col("id")), ["group_x"]), sets))
     apart = still_apart(keys, links)
     links = checkpointed(links.union(verified(hub_pairs(apart, ["group_x", "group_y"]), sets)))
-    apart = checkpointed(still_apart(keys, links))
-    x, y = (apart.select("listed", "key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "shared", "heavy", "group", "main"))) for side in "xy")
-    # Of two groups one is not the main group under the key, so members of that one never meet each other.
-    rest = x.join(y.where("group_y <> main_y"), ["listed", "key"]).where(
-        ((F.col("group_x") == F.col("main_x")) | (F.col("id_x") < F.col("id_y"))) & (F.col("group_x") != F.col("group_y")) & (~F.col("listed") | F.col("heavy_x") | F.col("heavy_y"))
-        & possible("x", "y")
-    )
-    further = verified(rest.select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct(), sets)
+    further = verified(remaining_pairs(ranked, sets, still_apart(keys, links), links), sets)
     return connected_components(links.union(further))
 
 
@@ -222,10 +282,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(partitions, characters // 20_000_000)
+    rounds = round_bits(partitions, characters)
     table = job_dir(spark, "shingle_repeats", fresh=True)
     schema = "owner long, repeats long, doc_id long, n long, id long"
-    packed(docs, buckets).groupBy("bucket").applyInPandas(count_repeats, schema).write.parquet(table)
+    packed(docs, rounds).groupBy("bucket").applyInPandas(count_repeats, schema).write.parquet(table)
     found = spark.read.parquet(table)
     documents = found.where("doc_id is not null").select("doc_id", "n", "id")
     repeats = found.where("owner is not null").groupBy(F.col("owner").alias("id")).agg(F.sum("repeats").alias("repeats"))
@@ -236,11 +296,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [shingles(text) for text in batch["text"]]
             own = np.array([set_id(values) == id for values, id in zip(sets, batch["id"], strict=True)], bool)  # a doc_id may occur with other texts
-            yield pd.DataFrame({"id": batch["id"], "n": [len(values) for values in sets], "hashes": [values.view(np.int64) for values in sets]})[own]
+            columns = {"hashes": [values.view(np.int64) for values in sets], "sketch": [difference_sketch(values) for values in sets]}
+            yield pd.DataFrame({"id": batch["id"], "n": [len(values) for values in sets], **columns})[own]
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     table = job_dir(spark, "shingle_sets", fresh=True)
-    texts.mapInPandas(hashed, "id long, n long, hashes array<long>").dropDuplicates(["id"]).write.parquet(table)
+    texts.mapInPandas(hashed, "id long, n long, hashes array<long>, sketch array<long>").dropDuplicates(["id"]).write.parquet(table)
     groups = link_sets(spark.read.parquet(table))
     first = classes.join(groups, "id").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = classes.join(groups, "id", "left").join(first, "component", "left").select("id", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sessioncast.llm import byte_bpe, credentials, fingerprints, neighbours, packing, passages, similarity_join
+from sessioncast.llm import buckets, byte_bpe, credentials, fingerprints, neighbours, packing, passages, similarity_join
 from sessioncast.llm.components import connected_components
 from sessioncast.llm.suffix_array import suffix_arrays
 
@@ -69,6 +69,28 @@ def test_repeated_passages_match_brute_force(spark, texts, crowd):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [[("one", 1), ("two", 2)], [("", 1), ("x" * 49, 2)], [("ab " * 700_000, 1), ("short", 2)]])
+def test_short_texts_and_clashing_columns_survive_passage_removal(spark, rows):
+    docs = spark.createDataFrame([(2**60 + i, text, f"e{i}", i) for text, i in rows], "doc_id long, text string, _id string, _mark int").coalesce(1)
+    found = passages.remove_repeated_passages(docs).collect()
+    assert {(r.doc_id, r.text, r._id, r._mark, bytes(r.kept).decode(), r.n_removed) for r in found} == {(2**60 + i, text, f"e{i}", i, text, 0) for text, i in rows}
+
+
+@pytest.mark.parametrize("splits", [[1], [2, 1], [1, 2, 2]])
+def test_rounds_of_splitting_change_no_result(spark, monkeypatch, texts, splits):
+    docs = spark.createDataFrame(texts, DOCUMENTS).repartition(3)
+    expected = [operator(docs).drop("text").collect() for operator in (passages.remove_repeated_passages, similarity_join.similar_documents)]
+    for module in (passages, similarity_join):
+        monkeypatch.setattr(module, "round_bits", lambda *_: splits)
+    for operator, rows in zip((passages.remove_repeated_passages, similarity_join.similar_documents), expected, strict=True):
+        assert sorted(operator(docs).drop("text").collect()) == sorted(rows)
+
+
+def test_rows_sent_grow_with_the_text():
+    assert [buckets.round_bits(8, 0), buckets.round_bits(200, 10**9), sum(buckets.round_bits(8, 10**12))] == [[3], [8], 16]
+    assert max(buckets.round_bits(8, 10**14)) <= buckets.ROUND_BITS
+
+
 def test_runs_of_a_common_line_do_not_meet_in_one_task(spark, monkeypatch):
     rng = random.Random(3)
     line = "This line stands at the top of every document and is longer than a window. "
