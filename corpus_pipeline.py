@@ -22,16 +22,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; of repeated rows one. Rows without doc_id stay."""
-    copies = similarity_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """The document with the smallest doc_id of each group; of repeated rows one. Rows without doc_id stay.
+
+    Other texts under the doc_id of a near copy stay too.
+    """
+    digest = F.xxhash64("text")
+    rows = docs.withColumn("_text", digest).dropDuplicates(["doc_id", "_text"])
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count_distinct(digest).alias("texts")).where("texts > 1")
+    groups = similarity_join.similar_documents(docs)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().join(repeated, "doc_id", "left_anti")
+    return rows.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones have; a text may end up empty."""
-    kept = passages.remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") > 0, passages.readable("kept")).otherwise(F.col("text"))
-    return _with_text(kept, text, docs.columns)
+    kept = passages.remove_repeated_passages(docs, as_text=True)
+    return _with_text(kept, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
