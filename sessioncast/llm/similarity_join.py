@@ -29,7 +29,7 @@ from sessioncast.sources.tables import checkpointed, job_dir
 WORDS = 5
 PERCENT = 75
 PORTION = 1_000_000  # shingles that a task packs at a time
-SKETCH_BITS = 4096
+SKETCH_BITS = 1024
 
 
 def word_hash(word: bytes) -> int:
@@ -244,15 +244,16 @@ def still_apart(keys: DataFrame, links: DataFrame) -> DataFrame:
 
 def remaining_pairs(ranked: DataFrame, sets: DataFrame, apart: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets in ``apart`` that may be similar and are in different groups, each once."""
-    members = ranked.join(apart.select("id").distinct(), "id").join(sets.select("id", "sketch"), "id")
-    held = members.select("id", "n", "shared", "sketch", listed_shingles().alias("list"))
-    lists = still_apart(held.select("*", F.explode("list").alias("key"), F.lit(True).alias("listed")), links)
+    held = ranked.join(apart.select("id").distinct(), "id").select("id", "n", "shared", listed_shingles().alias("list"))
+    lists = still_apart(held.select("id", F.explode("list").alias("key"), F.lit(True).alias("listed")), links)
+    members = held.join(sets.select("id", "sketch"), "id")  # only what still meets another group carries its list and sketch
     fields = ("id", "n", "shared", "sketch", "list", "group", "main")
-    x, y = (lists.select("key", *(F.col(c).alias(f"{c}_{side}") for c in fields)) for side in "xy")
+    dealt = lists.join(members, "id").select("key", *fields).repartition("key")  # both sides of the join read this exchange
+    x, y = (dealt.select("key", *(F.col(c).alias(f"{c}_{side}") for c in fields)) for side in "xy")
     different = F.aggregate(F.zip_with("sketch_x", "sketch_y", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
     # Of two groups one is not the main group under the key, so members of that one never meet each other.
-    rest = x.join(y.where("group_y <> main_y"), "key").where(
-        ((F.col("group_x") == F.col("main_x")) | (F.col("id_x") < F.col("id_y"))) & (F.col("group_x") != F.col("group_y")) & possible("x", "y")
+    rest = x.join(y, "key").where(
+        (F.col("group_y") != F.col("main_y")) & ((F.col("group_x") == F.col("main_x")) | (F.col("id_x") < F.col("id_y"))) & (F.col("group_x") != F.col("group_y")) & possible("x", "y")
         & (F.get(F.array_intersect("list_x", "list_y"), 0) == F.col("key"))
         & (different * (100 + PERCENT) <= (F.col("n_x") + F.col("n_y")) * (100 - PERCENT))
     )
