@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-CHARACTERS = 20_000_000  # of text for each bucket
+CHARACTERS = 5_000_000  # of text for each bucket
 ROUND_BITS = 8
 HELD = 32_000_000  # packed bytes that a task splits at a time
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -29,3 +30,10 @@ class Recent(dict):
 def worker_state(make: Callable, *args):
     """``make(*args)``, made once in each worker; only the latest one is kept, as jobs follow each other."""
     return make(*args)
+
+
+def give_back() -> None:
+    """Returns freed memory to the machine. Workers outlive their tasks, and would keep what large arrays took."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

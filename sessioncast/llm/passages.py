@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.llm.buckets import bucket_slices, digits, round_bits, split_further
+from sessioncast.llm.memory import give_back
 from sessioncast.llm.suffix_array import spread, suffix_arrays
 from sessioncast.sources.tables import job_dir
 
@@ -147,6 +148,7 @@ def packed_runs(texts: DataFrame, rounds: list[int]) -> DataFrame:
                 if size >= PORTION:
                     yield portion(held)
                     held, size = [], 0
+                    give_back()
         if held:
             yield portion(held)
 
@@ -172,6 +174,7 @@ def packed_runs(texts: DataFrame, rounds: list[int]) -> DataFrame:
 def settle_bucket(rows: pd.DataFrame, crowd: int = CROWD) -> pd.DataFrame:
     """Covered windows, and the runs that are still open, with ``at`` not null; ``crowded`` if more than
     ``crowd`` of them share a gram."""
+    give_back()
     docs, marks, counts, gram, low, high, first, first_high, shape = unpacked(rows, **PACKED)
     order, covered, still_open = settle(gram, low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32), np.repeat(docs, counts))
     doc, mark = np.repeat(docs, counts)[order], np.repeat(marks, counts)[order].astype(np.int64)
@@ -248,6 +251,7 @@ def compare_windows(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def compare_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """The windows of open runs that a smaller doc_id has too."""
+    give_back()
     doc, mark, first, n, key = unpacked(rows, doc_id=np.int64, mark=np.int64, first=np.int64, n=np.uint8, key=np.uint64)
     data, n = np.frombuffer(b"".join(rows["text"]), np.uint8), n.astype(np.int64)
     begin = np.cumsum(n) - n
@@ -330,6 +334,7 @@ def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD, as_text: bool
                 kept, removed, spans = (data, 0, 0) if first is None else remove_windows(data, first, n)
                 rows.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), removed, spans))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+            give_back()
 
     names = ("kept", "n_bytes", "n_removed", "n_spans")
     whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in names))  # no column of the input can clash

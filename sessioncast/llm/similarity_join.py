@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sessioncast.llm.buckets import bucket_slices, digits, round_bits, split_further
 from sessioncast.llm.components import connected_components
-from sessioncast.llm.memory import Recent, worker_state
+from sessioncast.llm.memory import Recent, give_back, worker_state
 from sessioncast.sources.tables import checkpointed, job_dir
 
 WORDS = 5
@@ -109,6 +109,7 @@ def packed(docs: DataFrame, rounds: list[int]) -> DataFrame:
                 if n >= PORTION:
                     yield portion(described, sets)
                     described, sets, n = [], {}, 0
+                    give_back()
         if described:
             yield portion(described, sets)
 
@@ -137,6 +138,8 @@ def packed(docs: DataFrame, rounds: list[int]) -> DataFrame:
 
 def count_repeats(rows: pd.DataFrame) -> pd.DataFrame:
     """For each owner, how many of the bucket's hashes another set has too; and the documents' rows."""
+    give_back()
+
     def joined(column: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(rows[column]), kind)
 

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sessioncast.llm import buckets, byte_bpe, credentials, fingerprints, neighbours, packing, passages, similarity_join
+from sessioncast.llm import buckets, byte_bpe, credentials, fingerprints, neighbours, packing, passages, quality, similarity_join
 from sessioncast.llm.components import connected_components
 from sessioncast.llm.suffix_array import suffix_arrays
 
@@ -87,7 +87,7 @@ def test_rounds_of_splitting_change_no_result(spark, monkeypatch, texts, splits)
 
 
 def test_rows_sent_grow_with_the_text():
-    assert [buckets.round_bits(8, 0), buckets.round_bits(200, 10**9), sum(buckets.round_bits(8, 10**12))] == [[3], [8], 16]
+    assert [buckets.round_bits(8, 0), buckets.round_bits(200, 10**9), sum(buckets.round_bits(8, 10**12))] == [[3], [8], 18]
     assert max(buckets.round_bits(8, 10**14)) <= buckets.ROUND_BITS
 
 
@@ -190,7 +190,7 @@ def test_fingerprints_estimate_and_merge():
 def test_every_row_sees_its_successor(spark):
     rows = [(i, f"text {i}") for i in (5, 1, 9, 3, 7, 2)] + [(7, "again"), (None, "none")]
     for partitions in (1, 3):
-        found = neighbours.with_next(spark.createDataFrame(rows, "doc_id long, text string"), lambda df: df.astype({"doc_id": "Int64"}), "doc_id long, text string, next_text string", partitions)
+        found = neighbours.with_next(spark.createDataFrame(rows, "doc_id long, text string"), lambda df: df, "doc_id string, text string, next_text string", partitions)
         order = ["none", "text 1", "text 2", "text 3", "text 5", "again", "text 7", "text 9"]
         assert {row["text"]: row["next_text"] for row in found.collect()} == dict(zip(order, [*order[1:], order[0]], strict=True))
 
@@ -271,6 +271,18 @@ def test_word_cache_splits_like_the_tokenizer():
         assert np.frombuffer(next(tokens.encode([text])), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_removed_characters_stay_readable(spark):
-    data = pd.Series(["é!".encode(), "é".encode()[:1], None])
-    assert passages.readable.func(data).tolist()[:2] == ["é!", ""]
+def test_characters_cut_in_two_are_left_out_of_text(spark):
+    """The second bytes of é and ũ are equal, so the common passage begins within a character."""
+    passage = "".join(random.Random(3).choices("abcdefgh ", k=70))
+    docs = spark.createDataFrame([(1, "é" + passage), (2, "é!ũ" + passage), (3, None)], "doc_id long, text string")
+    found = {row["doc_id"]: row["kept"] for row in passages.remove_repeated_passages(docs, as_text=True).collect()}
+    assert found == {1: "é" + passage, 2: "é!", 3: ""}
+
+
+def test_ids_stay_exact_beside_a_null(spark):
+    rows = [(2**60 + 1, "one two three"), (None, "four five"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    folder = os.environ["TOKENIZER_DIR"]
+    results = [packing.pack_documents(docs, os.path.join(folder, "word_bpe_49k.json")), byte_bpe.token_digests(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")), quality.document_statistics(docs)]
+    for found in results:
+        assert {row["doc_id"] for row in found.collect()} == {2**60 + 1, None, 7}
