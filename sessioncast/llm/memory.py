@@ -32,6 +32,12 @@ def worker_state(make: Callable, *args):
     return make(*args)
 
 
+def forget_others() -> None:
+    """Frees what earlier jobs keep in this worker, for jobs that keep nothing themselves."""
+    worker_state.cache_clear()
+    give_back()
+
+
 def give_back() -> None:
     """Returns freed memory to the machine. Workers outlive their tasks, and would keep what large arrays took."""
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it

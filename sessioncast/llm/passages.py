@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessioncast.llm.buckets import bucket_slices, digits, round_bits, split_further
-from sessioncast.llm.memory import give_back
+from sessioncast.llm.memory import forget_others, give_back
 from sessioncast.llm.suffix_array import spread, suffix_arrays
 from sessioncast.sources.tables import job_dir
 
@@ -139,6 +139,7 @@ def packed_runs(texts: DataFrame, rounds: list[int]) -> DataFrame:
     first_bits = rounds[0]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_others()
         held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -338,6 +339,6 @@ def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD, as_text: bool
 
     names = ("kept", "n_bytes", "n_removed", "n_spans")
     whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in names))  # no column of the input can clash
-    rows = docs.select(whole.alias("row"), F.col("doc_id").cast("long").alias("id"), F.crc32(text).alias("mark"), text.alias("whole_text"))
+    rows = docs.select(whole.alias("row"), F.col("doc_id").cast("long").alias("id"), F.crc32(text).alias("mark"))
     joined = rows.join(covered, (F.col("id") == F.col("_doc")) & (rows["mark"] == F.col("_mark")), "left")
-    return joined.select("row", remove("whole_text", "_first", "_n").alias("parts")).select("row.*", *(F.col(f"parts.{name}") for name in names))
+    return joined.select("row", remove(F.coalesce("row.text", F.lit("")), "_first", "_n").alias("parts")).select("row.*", *(F.col(f"parts.{name}") for name in names))
