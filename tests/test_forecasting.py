@@ -226,6 +226,17 @@ def test_weekly_season_beats_plain_autoregression():
     assert error(model.path(403, 90)) < error(plain[400:])
 
 
+def test_stored_models_are_forecast_in_many_tasks(spark, tmp_path):
+    from sessioncast.operators import auto_arima as A
+    from sessioncast.sources.models import load_models, save_models
+
+    series = _series(spark, {f"s{i}": [float(i), 2, 3, 1, 5] for i in range(40)})
+    save_models(A.fit_arima(series).withColumn("rmse", F.lit(0.0)).coalesce(1), str(tmp_path / "models"))
+    ahead = M.forecast_from_models(load_models(spark, str(tmp_path / "models")), 90)
+    assert ahead.count() == 40 * 90
+    assert ahead.select(F.spark_partition_id().alias("task")).distinct().count() > 4
+
+
 def test_stored_models_move_on_without_training(spark):
     from sessioncast.operators import auto_arima as A
     from sessioncast.operators.recursive import Recursion, update_models
