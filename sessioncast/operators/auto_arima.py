@@ -89,17 +89,43 @@ def polynomial(lags: Sequence[int], weights: Sequence[float], sign: int) -> np.n
 
 
 def stable(lags: Sequence[int], weights: Sequence[float], sign: int) -> bool:
-    return not lags or bool(np.all(np.abs(np.roots(polynomial(lags, weights, sign))) < 0.9999))
+    """Whether all roots are inside the unit circle, by taking the polynomial down one degree at a time."""
+    terms = (polynomial(lags, weights, sign) / 0.9999 ** np.arange(max(lags, default=0) + 1)).tolist()
+    while len(terms) > 1:
+        last = terms[-1]
+        if not abs(last) < 1:
+            return False
+        terms = [(a - last * b) / (1 - last * last) for a, b in zip(terms[:-1], terms[:0:-1], strict=True)]
+    return True
+
+
+def effects(lags: Sequence[int], weights: Sequence[float], n: int) -> np.ndarray:
+    """What one row still does to the rows after it, as ``filtered`` removes it.
+
+    Known effects give as many further ones at once: what reaches past them acts like new rows there.
+    """
+    terms, reach = list(zip(lags, np.asarray(weights).tolist(), strict=True)), max(lags)
+    effect = [1.0]
+    for t in range(1, min(n, reach + 1)):
+        effect.append(-sum(weight * effect[t - lag] for lag, weight in terms if t >= lag))
+    found = np.zeros(n)
+    found[: len(effect)] = effect
+    known = len(effect)
+    while known < n:
+        more, before = min(known, n - known), found[known - reach : known].tolist()
+        for ahead in range(min(reach, more)):
+            entering = -sum(weight * before[ahead - lag] for lag, weight in terms if lag > ahead)
+            found[known + ahead : known + more] += entering * found[: more - ahead]
+        known += more
+    return found
 
 
 def filtered(columns: np.ndarray, lags: Sequence[int], weights: Sequence[float]) -> np.ndarray:
     """Removes from each row the weighted rows before it, row by row: a convolution with the effect of one row."""
     if not lags:
         return columns
-    n, terms = len(columns), list(zip(lags, np.asarray(weights).tolist(), strict=True))
-    effect = [1.0]
-    for t in range(1, n):
-        effect.append(-sum(weight * effect[t - lag] for lag, weight in terms if t >= lag))
+    n = len(columns)
+    effect = effects(lags, weights, n)
     size = 1 << (2 * n - 1).bit_length()
     return np.fft.irfft(np.fft.rfft(columns, size, axis=0) * np.fft.rfft(effect, size)[:, None], size, axis=0)[:n]
 

@@ -226,6 +226,22 @@ def test_weekly_season_beats_plain_autoregression():
     assert error(model.path(403, 90)) < error(plain[400:])
 
 
+def test_error_effects_and_stability_match_plain_versions():
+    from sessioncast.operators import auto_arima as A
+
+    rng = np.random.default_rng(6)
+    for lags in [(1,), (1, 2), (7,), (1, 2, 7), (2, 9)]:
+        for _ in range(20):
+            weights = rng.normal(0, 0.6, len(lags))
+            stable = bool(np.all(np.abs(np.roots(A.polynomial(lags, weights, 1))) < 0.9999))
+            assert A.stable(lags, weights, 1) == stable
+            if stable:
+                plain = [1.0]
+                for t in range(1, 203):
+                    plain.append(-sum(weight * plain[t - lag] for lag, weight in zip(lags, weights, strict=True) if t >= lag))
+                assert all(np.allclose(A.effects(lags, weights, n), plain[:n], atol=1e-12) for n in (1, 5, 203))
+
+
 def test_stored_models_are_forecast_in_many_tasks(spark, tmp_path):
     from sessioncast.operators import auto_arima as A
     from sessioncast.sources.models import load_models, save_models
