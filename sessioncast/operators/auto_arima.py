@@ -18,6 +18,7 @@ Series too short for any fit get their mean.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -26,14 +27,16 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sessioncast.operators.forecast import LEVELS
-from sessioncast.operators.recursive import SEASON, Recursion, forecast_recursive
+from sessioncast.operators.recursive import SEASON, Recursion, forecast_recursive, spread_out
 
 MAX_P, MAX_MIXED_P, MAX_Q = 7, 3, 2
 REFINED = 4  # orders
 KPSS_CRITICAL_5PCT = 0.463
 SEASONAL_STRENGTH = 0.64
+EPOCH = dt.date(1970, 1, 1).toordinal()
 # Workers need this module's code; ship it with the grouped function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -219,12 +222,13 @@ def fit_arima(series: DataFrame) -> DataFrame:
     """
 
     def run(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("date")
-        order, model, sigma = fit_series(days["y"].to_numpy(dtype=float), days["date"].iloc[0].toordinal())
-        return pd.DataFrame([(key[0], "arima", len(days), days["date"].iloc[-1], model.to_params(), sigma, str(order))])
+        days = days.sort_values("day")
+        first = EPOCH + int(days["day"].iloc[0])
+        order, model, sigma = fit_series(days["y"].to_numpy(dtype=float), first)
+        return pd.DataFrame([(key[0], "arima", len(days), dt.date.fromordinal(EPOCH + int(days["day"].iloc[-1])), model.to_params(), sigma, str(order))])
 
     schema = "item_id string, model string, n_obs bigint, trained_through date, params array<double>, sigma double, orders string"
-    return series.select("item_id", "date", "y").groupBy("item_id").applyInPandas(run, schema)
+    return spread_out(series.select("item_id", F.unix_date("date").alias("day"), "y")).groupBy("item_id").applyInPandas(run, schema)
 
 
 def auto_arima_forecast(series: DataFrame, horizon: int, levels: Sequence[float] = LEVELS) -> DataFrame:

@@ -242,6 +242,14 @@ def test_error_effects_and_stability_match_plain_versions():
                 assert all(np.allclose(A.effects(lags, weights, n), plain[:n], atol=1e-12) for n in (1, 5, 203))
 
 
+def test_few_small_series_are_fitted_in_many_tasks(spark):
+    from sessioncast.operators import auto_arima as A
+
+    series = _series(spark, {f"s{i}": [float(i), 2, 3, 1, 5] for i in range(40)})
+    tasks = A.fit_arima(series).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 4
+
+
 def test_stored_models_are_forecast_in_many_tasks(spark, tmp_path):
     from sessioncast.operators import auto_arima as A
     from sessioncast.sources.models import load_models, save_models
