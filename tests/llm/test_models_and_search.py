@@ -36,6 +36,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels.limit(0))).count() == 0
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    """Made-up texts with a word of their own each; the words of every text that doesn't calibrate must be learned."""
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") * 7919).alias("text"), F.lit("en").alias("lang"))
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("label")), 50)
+    learned = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 3).toPandas()["text"]
+    buckets = {toxicity.word_code(word) >> 15 for word in learned}
+    moved = np.flatnonzero((model.vectors != toxicity.new_model(3).vectors).any(1))
+    assert buckets <= set(moved.tolist())
+
+
+def test_toxicity_learned_in_shards_on_held_out_texts(spark):
+    docs = labelled_texts(spark).where("doc_id < 3000").cache()
+    labels = docs.where("doc_id % 5 <> 0").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(docs, labels, 700)
+    again = toxicity.fit_toxicity(docs.repartition(5), labels, 700)
+    assert all(np.array_equal(a, b) for a, b in zip(model.parameters(), again.parameters(), strict=True))
+    held = toxicity.score_toxicity(docs.where("doc_id % 5 = 0"), model).toPandas()
+    assert (held["is_toxic"] == (held["toxic"] == 1)).mean() > 0.95
+
+
 def test_quality_on_held_out_texts(spark):
     docs = labelled_texts(spark)
     statistics = quality.document_statistics(docs)
