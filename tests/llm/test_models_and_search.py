@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sessioncast.llm import quality, topk_search, toxicity, url_rules
@@ -46,6 +47,22 @@ def test_toxicity_learns_from_all_labelled_texts(spark):
     assert buckets <= set(moved.tolist())
 
 
+def test_texts_without_label_stay_where_they_are(spark):
+    docs = spark.range(-1000, 19_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    known = docs.where("doc_id % 10 = 0").select("doc_id")
+    found = toxicity.likely_labelled(docs, known, 2000)
+    ids = {row["doc_id"] for row in found.collect()}
+    assert set(range(-1000, 19_000, 10)) <= ids and len(ids) < 5000
+    assert "hashpartitioning(doc_id" not in found._jdf.queryExecution().toString()
+
+
+def test_repeated_ids_learn_from_each_text(spark):
+    rows = [(1, "en", b"one", None, False), (1, None, b"two", None, False), (2, "en", b"three", None, True), (None, "en", b"four", None, False), (1, None, None, 1.0, None), (3, None, None, 0.0, None)]
+    batches = [pd.DataFrame(part, columns=["doc_id", "lang", "codes", "label", "calibrates"]) for part in (rows[:2], rows[2:])]
+    found = pd.concat(toxicity.with_labels(iter(batches)))
+    assert found[["doc_id", "codes", "label"]].values.tolist() == [[1, b"one", 1.0], [1, b"two", 1.0]]
+
+
 def test_toxicity_learned_in_shards_on_held_out_texts(spark):
     docs = labelled_texts(spark).where("doc_id < 3000").cache()
     labels = docs.where("doc_id % 5 <> 0").select("doc_id", F.col("toxic").alias("label"))
