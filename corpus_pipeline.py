@@ -27,11 +27,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Other texts under the doc_id of a near copy stay too.
     """
     digest = F.xxhash64("text")
-    rows = docs.withColumn("_text", digest).dropDuplicates(["doc_id", "_text"])
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count_distinct(digest).alias("texts")).where("texts > 1")
     groups = similarity_join.similar_documents(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct().join(repeated, "doc_id", "left_anti")
-    return rows.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti")  # leaves rows dealt by doc_id, so that texts are moved once
+    return kept.withColumn("_text", digest).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -56,6 +57,19 @@ def test_near_copies_leave_one_document_of_each_group(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 2, 3, 5]
 
 
+def test_near_copies_move_texts_once(spark, tmp_path):
+    rng = random.Random(4)
+    documents(spark, {i: sentence(rng, 30) for i in range(20)}).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = corpus_pipeline.drop_near_copies(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(doc_id#" in plan and not re.search(r"hashpartitioning\(doc_id#\w+, _text#", plan)
+
+
 def test_passages_are_cut_from_later_documents_only(spark):
     rng = random.Random(6)
     passage, own = sentence(rng, 60), [sentence(rng, 30) for _ in range(3)]

@@ -126,6 +126,20 @@ def test_similar_documents_match_brute_force(spark, texts):
     assert similarity_join.similar_documents(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_counts_of_repeated_shingles_grow_with_buckets_not_with_sets(spark):
+    rng = random.Random(5)
+    common = [" ".join(rng.choices("abcdefghijkl", k=60)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, f"{common[i % 20]} {common[i * 7 % 20]} own{i}") for i in range(400)], "doc_id long, text string").coalesce(1)
+    rows = similarity_join.packed(docs, [4]).toPandas()
+    found = pd.concat([similarity_join.count_repeats(own, 4) for _, own in rows.groupby("bucket")])
+    counts = found[found["owners"].notna()]
+    assert found["doc_id"].notna().sum() == 400 and len(counts) <= 16 * 16
+    totals = pd.concat([similarity_join.add_counts(own) for _, own in counts.groupby("bucket")]).set_index("id")["repeats"]
+    sets = [similarity_join.shingles(row["text"]) for row in docs.collect()]
+    owners = Counter(value for values in {similarity_join.set_id(values): values for values in sets}.values() for value in values.tolist())
+    assert totals.to_dict() == {similarity_join.set_id(values): sum(owners[value] > 1 for value in values.tolist()) for values in sets}
+
+
 def test_components_follow_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
