@@ -285,6 +285,18 @@ def test_word_cache_splits_like_the_tokenizer():
         assert np.frombuffer(next(tokens.encode([text])), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_closing_marks_do_not_make_new_words():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    marks = [".***", ",!!", "$$$", ")."]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abSTé\xdf'.,*<|>-_5\xb2 \n", k=rng.randint(0, 30))) for _ in range(3000)]
+    expected = [tokens.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)] == expected
+    apart = b"".join(tokens.encode([" ".join(f"zebra {mark}" for mark in marks)]))
+    tokens.tokenizer = None  # all parts are known by now
+    assert b"".join(tokens.encode([" ".join(f"Zebra{mark}" for mark in marks)])) == apart
+
+
 def test_characters_cut_in_two_are_left_out_of_text(spark):
     """The second bytes of é and ũ are equal, so the common passage begins within a character."""
     passage = "".join(random.Random(3).choices("abcdefgh ", k=70))
