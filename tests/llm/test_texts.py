@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -285,6 +287,19 @@ def test_word_cache_splits_like_the_tokenizer():
         assert np.frombuffer(next(tokens.encode([text])), "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_few_texts_are_unpacked_at_a_time():
+    texts = [f"{i} " + "word " * 4000 for i in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [*range(2000)], "text": texts})
+    size = sum(map(len, texts))
+    del texts
+    tracemalloc.start()
+    rows = [row for part in similarity_join.pack_texts(iter([batch]), 4) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(doc_id for row in rows for doc_id in row["doc_ids"]) == [*range(2000)]
+    assert peak < size / 2
+
+
 def test_closing_marks_do_not_make_new_words():
     tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     marks = [".***", ",!!", "$$$", ")."]
