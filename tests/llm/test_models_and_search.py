@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sessioncast.llm import quality, topk_search, toxicity, url_rules
+from sessioncast.llm.memory import worker_state
 
 
 def labelled_texts(spark):
@@ -63,6 +66,28 @@ def test_repeated_ids_learn_from_each_text(spark):
     assert found[["doc_id", "codes", "label"]].values.tolist() == [[1, b"one", 1.0], [1, b"two", 1.0]]
 
 
+def test_few_word_codes_are_held_at_a_time():
+    texts = pa.array([f"{i} " + "word " * 2000 for i in range(1000)])
+    tracemalloc.start()
+    rows = sum(len(part) for part in toxicity.all_codes(iter([texts])))
+    coding = tracemalloc.get_traced_memory()[1]
+    codes = [toxicity.text_codes("some words " * 1000) for _ in range(1000)]
+    before = tracemalloc.get_traced_memory()[0]
+    tracemalloc.reset_peak()
+    seen = toxicity.bucket_counts(codes)
+    counting = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert rows == 1000 and seen.sum() == 2 * 2000 * 1000
+    assert coding < texts.nbytes / 2 and counting < sum(part.nbytes for part in codes) / 2
+
+
+def test_words_met_are_forgotten_before_training():
+    toxicity.text_codes("some words")
+    assert worker_state.cache_info().currsize == 1
+    assert not [*toxicity.with_labels(iter([]))]
+    assert worker_state.cache_info().currsize == 0
+
+
 def test_toxicity_learned_in_shards_on_held_out_texts(spark):
     docs = labelled_texts(spark).where("doc_id < 3000").cache()
     labels = docs.where("doc_id % 5 <> 0").select("doc_id", F.col("toxic").alias("label"))
